@@ -56,5 +56,5 @@ def parse_slash_date(c: str | Column) -> Column:
     col = _col(c)
     return F.when(
         col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
-        F.try_to_date(col, F.lit("MM/dd/yyyy")),
+        F.try_to_date(col, "MM/dd/yyyy"),
     )

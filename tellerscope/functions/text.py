@@ -105,7 +105,7 @@ def parse_export_day(c: str | Column) -> Column:
     reads month abbreviation, day and year.
     """
     text = F.rtrim(F.replace(F.substring(_col(c), 1, 13), F.lit(","), F.lit("")))
-    return F.try_to_date(text, F.lit("MMM d yyyy"))
+    return F.try_to_date(text, "MMM d yyyy")
 
 
 def valid_contact_address(c: str | Column, placeholders: Iterable[str] = PLACEHOLDER_ADDRESSES) -> Column:
