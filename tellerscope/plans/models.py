@@ -34,6 +34,9 @@ from tellerscope.sources import Tables
 DEFAULT_AS_OF = dt.date(2021, 3, 31)
 SPLIT_SEED = 20210331
 TEST_FRACTION = 0.25
+# L2 penalty on standardised features: strong enough that, without real
+# signal, scores stay near the base rate instead of fitting noise.
+REGULARISATION = 0.3
 
 FEATURES = (
     "transactions", "total_cash", "mean_cash", "max_cash", "buy_share", "sell_share", "withdraw_share",
@@ -79,6 +82,35 @@ def review_labels(review_log: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def holdout_split(key: str = "account_id", seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION):
+    """'test' for a hashed, seeded ``test_fraction`` of labelled rows, 'train' for the rest, null when unlabelled."""
+    bucket = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(100))
+    return (
+        F.when(F.col("label").isNull(), F.lit(None))
+        .when(bucket < int(test_fraction * 100), F.lit("test"))
+        .otherwise(F.lit("train"))
+    )
+
+
+def fit_and_score(labelled: DataFrame, features=FEATURES) -> DataFrame:
+    """Fit a standardised logistic regression on the 'train' rows and score every row.
+
+    ``labelled`` has the feature columns, ``label`` (1.0, 0.0 or null) and
+    ``split``; ``risk_score`` is the fitted probability of label 1.
+    """
+    pipeline = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=list(features), outputCol="_raw"),
+            StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
+            LogisticRegression(featuresCol="_features", labelCol="label", maxIter=100, regParam=REGULARISATION),
+        ]
+    )
+    model = pipeline.fit(labelled.where(F.col("split") == "train"))
+    return model.transform(labelled).withColumn("risk_score", vector_to_array("probability")[1]).drop(
+        "_raw", "_features", "rawPrediction", "probability", "prediction"
+    )
+
+
 def rejection_risk_model(review_log: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Score every account with a logistic regression fitted on the reviewed accounts.
 
@@ -87,28 +119,16 @@ def rejection_risk_model(review_log: DataFrame, accounts: DataFrame, transaction
     did not see.
     """
     features = account_features(accounts, transactions)
-    labelled = features.join(review_labels(review_log, accounts), "account_id", "left")
-    split = F.when(F.col("label").isNull(), F.lit(None)).when(
-        F.pmod(F.xxhash64(F.col("account_id"), F.lit(SPLIT_SEED)), F.lit(100)) < int(TEST_FRACTION * 100),
-        F.lit("test"),
-    ).otherwise(F.lit("train"))
-    labelled = labelled.withColumn("split", split)
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="_features", labelCol="label", maxIter=100, regParam=0.01),
-        ]
+    labelled = features.join(review_labels(review_log, accounts), "account_id", "left").withColumn(
+        "split", holdout_split()
     )
-    model = pipeline.fit(labelled.where(F.col("split") == "train"))
-    scored = model.transform(labelled)
-    return scored.select(
+    return fit_and_score(labelled).select(
         "account_id",
         "public_id",
         F.col("label").isNotNull().alias("reviewed"),
         (F.col("label") == 1.0).alias("rejected"),
         "split",
-        vector_to_array("probability")[1].alias("risk_score"),
+        "risk_score",
         *FEATURES,
     )
 
