@@ -47,7 +47,12 @@ def summary_with_total(
 ) -> DataFrame:
     """Aggregates per ``key`` plus one total row over all base rows.
 
-    The total row has ``key`` null and ``total_flag`` true; it is computed from
-    the base rows in the same pass (``ROLLUP``), never by adding group rows.
+    The total row has ``key`` null and ``total_flag`` true. It is computed
+    from the base rows, never by adding group rows, and it is present even
+    when there are no rows at all (a global aggregate always yields one row).
     """
-    return df.rollup(key).agg(*aggs, (F.grouping(key) == 1).alias(total_flag))
+    per_key = df.groupBy(key).agg(*aggs).withColumn(total_flag, F.lit(False))
+    total = df.agg(*aggs).select(F.lit(None).cast(df.schema[key].dataType).alias(key), "*").withColumn(
+        total_flag, F.lit(True)
+    )
+    return per_key.unionByName(total)
