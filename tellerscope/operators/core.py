@@ -18,8 +18,16 @@ def once_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def once_per_tx(transactions: DataFrame) -> DataFrame:
-    """Transactions with re-sent copies (same ``tx_id``) counted once."""
-    return once_per_key(transactions, ["tx_id"])
+    """Transactions with re-sent copies (same ``tx_id``) counted once.
+
+    Re-sent copies are identical rows, so a plain ``distinct`` over the
+    selected columns keeps one of each. It runs as a hash aggregate with every
+    column as a key and no aggregate buffer, combined map-side; a
+    ``dropDuplicates(["tx_id"])`` would keep the other columns with
+    ``first()``, which for text columns falls back to a sort-based aggregate
+    over the whole fact table.
+    """
+    return transactions.distinct()
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -26,8 +26,13 @@ def _site_flags(sites: DataFrame) -> DataFrame:
     )
 
 
+def machine_site_usage(transactions: DataFrame) -> DataFrame:
+    """Distinct (machine_id, site_id) pairs seen in the transactions."""
+    return transactions.select("machine_id", "site_id").distinct()
+
+
 def resolve_location(
-    pairs: DataFrame, transactions: DataFrame, sites: DataFrame
+    pairs: DataFrame, transactions: DataFrame, sites: DataFrame, machine_sites: DataFrame | None = None
 ) -> DataFrame:
     """One site per (account_id, machine_id) pair, by priority.
 
@@ -39,6 +44,10 @@ def resolve_location(
     Valid means the contact address is not null and not a placeholder. A pair
     with no candidate gets no row. Returns the pair columns plus
     ``priority``, ``site_id`` and the address fields.
+
+    ``transactions`` only needs the rows of the pairs' accounts;
+    ``machine_sites`` (default: derived from ``transactions``) is the distinct
+    (machine_id, site_id) usage of all accounts, for the second priority.
     """
     keys = pairs.select("account_id", "machine_id").distinct()
     flags = _site_flags(sites)
@@ -56,10 +65,9 @@ def resolve_location(
             (F.count(F.lit(1)) > 0).alias("_used"),
         )
     )
+    usage = machine_sites if machine_sites is not None else machine_site_usage(transactions)
     anyone = (
-        transactions.select("machine_id", "site_id")
-        .join(machines, on="machine_id", how="left_semi")
-        .distinct()
+        usage.join(machines, on="machine_id", how="left_semi")
         .join(flags.where(F.col("_valid")), on="site_id", how="inner")
         .groupBy("machine_id")
         .agg(F.min("site_id").alias("_any_valid"))

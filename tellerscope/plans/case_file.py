@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tellerscope.functions import decode_tx_type, format_cash
 from tellerscope.operators import once_per_tx, resolve_location
+from tellerscope.operators.locations import machine_site_usage
 from tellerscope.plans.identity import enriched_accounts
+from tellerscope.session import ensure_checkpoint_dir
 from tellerscope.sources import Tables
 
 MONEY = "decimal(28,2)"
@@ -73,7 +75,12 @@ def case_identities(
 
 
 def case_signup_locations(
-    requests: DataFrame, accounts: DataFrame, transactions: DataFrame, machines: DataFrame, sites: DataFrame
+    requests: DataFrame,
+    accounts: DataFrame,
+    transactions: DataFrame,
+    machines: DataFrame,
+    sites: DataFrame,
+    machine_sites: DataFrame | None = None,
 ) -> DataFrame:
     """Best known address of the machine each found account was created at."""
     created = (
@@ -82,7 +89,7 @@ def case_signup_locations(
         .join(accounts.select("account_id", F.col("created_at_machine_id").alias("machine_id")), "account_id")
         .join(machines.select("machine_id", "machine_number"), "machine_id")
     )
-    return resolve_location(created, transactions, sites).select(*LOCATION_COLUMNS).distinct()
+    return resolve_location(created, transactions, sites, machine_sites).select(*LOCATION_COLUMNS).distinct()
 
 
 def _case_accounts(requests: DataFrame) -> DataFrame:
@@ -185,7 +192,12 @@ def case_wallet_totals(requests: DataFrame, accounts: DataFrame, transactions: D
 
 
 def case_transaction_locations(
-    requests: DataFrame, accounts: DataFrame, transactions: DataFrame, machines: DataFrame, sites: DataFrame
+    requests: DataFrame,
+    accounts: DataFrame,
+    transactions: DataFrame,
+    machines: DataFrame,
+    sites: DataFrame,
+    machine_sites: DataFrame | None = None,
 ) -> DataFrame:
     """Best known address of every machine the case's accounts transacted at."""
     pairs = (
@@ -193,21 +205,30 @@ def case_transaction_locations(
         .select("case_id", "account_id", "machine_id", "machine_number")
         .distinct()
     )
-    return resolve_location(pairs, transactions, sites).select(*LOCATION_COLUMNS).distinct()
+    return resolve_location(pairs, transactions, sites, machine_sites).select(*LOCATION_COLUMNS).distinct()
 
 
 def case_file_tables(t: Tables) -> dict[str, DataFrame]:
-    """All five case-file tables, plus the resolved requests, for every requested case."""
-    requests = load_case_requests(t.case_requests, t.accounts)
+    """All five case-file tables, plus the resolved requests, for every requested case.
+
+    The transaction table is scanned twice in all: once for the requested
+    accounts' rows and once for the distinct (machine, site) usage. Both, and
+    the resolved requests, are materialised with reliable checkpoints and
+    shared by the five tables.
+    """
+    requests = load_case_requests(t.case_requests, t.accounts).checkpoint()
+    wanted = requests.where(F.col("found")).select("account_id").distinct()
+    case_tx = t.transactions.join(wanted, "account_id", "left_semi").checkpoint()
+    machine_sites = machine_site_usage(t.transactions).checkpoint()
     return {
         "requests": requests,
         "identities": case_identities(requests, t.accounts, t.account_details, t.account_phones),
-        "signup_locations": case_signup_locations(requests, t.accounts, t.transactions, t.machines, t.sites),
-        "transactions": case_transactions(requests, t.accounts, t.transactions, t.machines),
+        "signup_locations": case_signup_locations(requests, t.accounts, case_tx, t.machines, t.sites, machine_sites),
+        "transactions": case_transactions(requests, t.accounts, case_tx, t.machines),
         "transaction_locations": case_transaction_locations(
-            requests, t.accounts, t.transactions, t.machines, t.sites
+            requests, t.accounts, case_tx, t.machines, t.sites, machine_sites
         ),
-        "wallets": case_wallet_totals(requests, t.accounts, t.transactions, t.machines),
+        "wallets": case_wallet_totals(requests, t.accounts, case_tx, t.machines),
     }
 
 
@@ -284,6 +305,7 @@ def case_transaction_locations_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def case_file_report_job(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return case_file_counts(case_file_tables(Tables(spark, root)))
 
 

@@ -49,7 +49,11 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
 
 
 class KeyedStore:
-    """A Parquet table holding one row per ``key``, partitioned by ``partition``."""
+    """A Parquet table holding one row per ``key``, partitioned by ``partition``.
+
+    Rows that share a key are copies (a re-sent transaction, a re-delivered
+    account), so de-duplication is a plain ``distinct``.
+    """
 
     def __init__(self, path: str, key: str, partition: str):
         self.path = path
@@ -65,7 +69,7 @@ class KeyedStore:
         ``batch`` must carry the partition column. Only the partitions the
         batch touches are read for the anti-join.
         """
-        fresh = batch.dropDuplicates([self.key])
+        fresh = batch.distinct()
         stored = self.read(batch.sparkSession)
         if stored is not None:
             touched = batch.select(self.partition).distinct()
