@@ -4,7 +4,15 @@ Each helper returns a ``Column`` built only from Spark's built-in functions,
 so it runs inside whole-stage code generation and never leaves the JVM.
 """
 
+from tellerscope.functions.aggregates import (
+    count_distinct_with_null,
+    count_nonzero,
+    mean_of,
+    total_of,
+    total_where,
+)
 from tellerscope.functions.dates import (
+    format_report_date,
     in_date_range,
     in_previous_month,
     month_start,
@@ -16,6 +24,8 @@ from tellerscope.functions.text import (
     clean_deposit_amount,
     decode_id_type,
     decode_tx_type,
+    exclude_keeping_nulls,
+    exclude_values,
     format_cash,
     parse_export_day,
     parse_signed_amount,
@@ -29,6 +39,14 @@ from tellerscope.functions.text import (
 )
 
 __all__ = [
+    "count_distinct_with_null",
+    "count_nonzero",
+    "exclude_keeping_nulls",
+    "exclude_values",
+    "format_report_date",
+    "mean_of",
+    "total_of",
+    "total_where",
     "clean_deposit_amount",
     "decode_id_type",
     "decode_tx_type",

@@ -58,3 +58,14 @@ def parse_slash_date(c: str | Column) -> Column:
         col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
         F.try_to_date(col, "MM/dd/yyyy"),
     )
+
+
+# Date formats of the written reports: case sheets, bank sheets and file names.
+REPORT_DATE = "MM/dd/yyyy"
+SHEET_DATE = "M/d/yyyy"
+FILE_DATE = "MM.dd.yyyy"
+
+
+def format_report_date(c: str | Column, pattern: str = REPORT_DATE) -> Column:
+    """A date or time as report text, e.g. ``03/05/2021``."""
+    return F.date_format(_col(c), pattern)

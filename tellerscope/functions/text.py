@@ -121,3 +121,17 @@ def starts_with_any(c: str | Column, prefixes: Iterable[str]) -> Column:
     for prefix in prefixes:
         cond = cond | col.startswith(prefix)
     return cond
+
+
+def exclude_values(c: str | Column, values: Iterable[str]) -> Column:
+    """SQL ``NOT IN`` a blocklist: true for listed-out values, false for null."""
+    col = _col(c)
+    values = list(values)
+    return col.isNotNull() & ~col.isin(values) if values else col.isNotNull()
+
+
+def exclude_keeping_nulls(c: str | Column, values: Iterable[str]) -> Column:
+    """Not equal to any listed value, with null rows kept (a spreadsheet's ``!=``)."""
+    col = _col(c)
+    values = list(values)
+    return col.isNull() | ~col.isin(values) if values else F.lit(True)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerscope.functions import count_distinct_with_null, exclude_values
 from tellerscope.operators import once_per_tx
 from tellerscope.operators.components import connected_components
 from tellerscope.sources import Tables
@@ -21,7 +22,7 @@ def distinct_wallets_per_account(transactions: DataFrame) -> DataFrame:
         once_per_tx(transactions.select("tx_id", "account_id", "wallet"))
         .groupBy("account_id")
         .agg(
-            (F.count_distinct("wallet") + F.max(F.col("wallet").isNull().cast("int"))).cast("bigint").alias("wallets"),
+            count_distinct_with_null("wallet").alias("wallets"),
             F.count_distinct("wallet").alias("non_null_wallets"),
             F.count("*").alias("transactions"),
         )
@@ -65,9 +66,7 @@ def wallet_linked_account_groups(transactions: DataFrame, excluded_wallets: Sequ
     wallet's smallest account (never all pairs), and the groups are the
     connected components of that graph, labelled by their smallest account.
     """
-    uses = transactions.where(F.col("wallet").isNotNull())
-    if excluded_wallets:
-        uses = uses.where(~F.col("wallet").isin(list(excluded_wallets)))
+    uses = transactions.where(exclude_values("wallet", excluded_wallets))
     pairs = uses.select("account_id", "wallet").distinct()
     linking = pairs.groupBy("wallet").agg(F.min("account_id").alias("hub"), F.count("*").alias("_n")).where(
         F.col("_n") >= 2

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerscope.functions import decode_tx_type, format_cash
+from tellerscope.functions import count_distinct_with_null, decode_tx_type, format_cash, total_of, total_where
 from tellerscope.operators import once_per_tx, resolve_location
 from tellerscope.operators.locations import machine_site_usage
 from tellerscope.plans.identity import enriched_accounts
@@ -130,10 +130,9 @@ def case_totals_of(rows: DataFrame) -> DataFrame:
     )
     start = F.col("anchor") - F.expr(f"INTERVAL {TRAILING_DAYS} DAYS")
     day_start = F.to_date("server_time").cast("timestamp_ntz")
-    cash = F.col("cash")
 
     def total(cond):
-        return F.coalesce(F.sum(F.when(cond, cash)), F.lit(0)).cast(MONEY)
+        return total_where(cond, "cash", MONEY)
 
     return (
         rows.join(anchors, "case_id")
@@ -146,9 +145,7 @@ def case_totals_of(rows: DataFrame) -> DataFrame:
             total(F.col("tx_type") == 2).alias("total_withdrawn"),
             total(_not_sell()).alias("grand_total"),
             F.when(F.first("anchor").isNotNull(), total(_not_sell() & (day_start >= start))).alias("trailing_total"),
-            (F.count_distinct("wallet") + F.max(F.col("wallet").isNull().cast("int"))).cast("bigint").alias(
-                "wallet_count"
-            ),
+            count_distinct_with_null("wallet").alias("wallet_count"),
         )
     )
 
@@ -182,7 +179,7 @@ def case_wallet_totals(requests: DataFrame, accounts: DataFrame, transactions: D
     return (
         rows.rollup("case_id", "wallet")
         .agg(
-            F.coalesce(F.sum("cash"), F.lit(0)).cast(MONEY).alias("cash"),
+            total_of("cash", MONEY).alias("cash"),
             F.grouping("case_id").alias("_all"),
             (F.grouping("wallet") == 1).alias("is_total"),
         )

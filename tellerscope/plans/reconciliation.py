@@ -25,6 +25,7 @@ from tellerscope.functions import (
     starts_with_any,
     strip_trailing_repeats,
     terminal_serial,
+    total_where,
 )
 from tellerscope.operators import best_site, once_per_tx
 from tellerscope.sources import Tables
@@ -294,7 +295,7 @@ def machine_daily_cash(transactions: DataFrame, machines: DataFrame) -> DataFram
     cash = F.col("cash")
 
     def total(cond):
-        return F.coalesce(F.sum(F.when(cond, cash)), F.lit(0)).cast(MONEY)
+        return total_where(cond, cash, MONEY)
 
     daily = (
         once_per_tx(transactions.where(F.col("status") == 1).select("tx_id", "machine_id", "server_time", "tx_type", "cash"))

@@ -9,12 +9,10 @@ and returned as one long table, instead of one filter-and-aggregate per series.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tellerscope.functions import parse_signed_amount, parse_slash_date
+from tellerscope.functions import count_nonzero, mean_of, parse_signed_amount, parse_slash_date, total_of
 from tellerscope.operators import once_per_tx, summary_with_total
 from tellerscope.sources import Tables, write_report
 
@@ -55,10 +53,6 @@ def _rejected(review_log: DataFrame, sheet: str | None) -> DataFrame:
     return rows if sheet is None else rows.where(F.col("sheet") == sheet)
 
 
-def _mean(col: str):
-    return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
-
-
 def rejection_summary(review_log: DataFrame, sheet: str) -> DataFrame:
     """Per non-empty reason: non-zero count, sum, mean and max of the month amount, plus a total row.
 
@@ -70,9 +64,9 @@ def rejection_summary(review_log: DataFrame, sheet: str) -> DataFrame:
         _rejected(review_log, sheet),
         "reason",
         [
-            F.count_if(amount.isNotNull() & (amount != 0)).alias("nonzero"),
-            F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY).alias("total"),
-            _mean("month_amount").alias("mean"),
+            count_nonzero(amount).alias("nonzero"),
+            total_of(amount, MONEY).alias("total"),
+            mean_of("month_amount").alias("mean"),
             F.max(amount).alias("max"),
         ],
     )
@@ -86,11 +80,11 @@ def _kpi_long(rejected: DataFrame, extra_keys: list[str]) -> DataFrame:
     sets = [[*extra_keys, "reason"], [*extra_keys, "department"]]
     wide = rejected.groupingSets(sets, *extra_keys, "reason", "department").agg(
         F.count("*").cast("double").alias("rows"),
-        F.coalesce(F.sum("month_amount"), F.lit(0)).cast("double").alias("month_sum"),
-        _mean("month_amount").alias("month_mean"),
+        total_of("month_amount", "double").alias("month_sum"),
+        mean_of("month_amount").alias("month_mean"),
         F.max("month_amount").cast("double").alias("month_max"),
-        F.coalesce(F.sum("life_amount"), F.lit(0)).cast("double").alias("life_sum"),
-        _mean("life_amount").alias("life_mean"),
+        total_of("life_amount", "double").alias("life_sum"),
+        mean_of("life_amount").alias("life_mean"),
         F.max("life_amount").cast("double").alias("life_max"),
         F.grouping("reason").alias("_by_department"),
     )
@@ -118,7 +112,7 @@ def rejection_kpis_by_sheet(review_log: DataFrame) -> DataFrame:
 def rejection_share(review_log: DataFrame, sheet: str) -> DataFrame:
     """Each reason's share of the tab's rejected month amount (the pie chart as a table)."""
     per_reason = _rejected(review_log, sheet).groupBy("reason").agg(
-        F.coalesce(F.sum("month_amount"), F.lit(0)).cast(MONEY).alias("amount")
+        total_of("month_amount", MONEY).alias("amount")
     )
     everything = Window.partitionBy()
     total = F.sum("amount").over(everything)
@@ -135,8 +129,8 @@ def rejections_by_department_reason(review_log: DataFrame) -> DataFrame:
     """Rejected reviews of all tabs by (department, reason)."""
     return _rejected(review_log, None).groupBy("department", "reason").agg(
         F.count("*").alias("rows"),
-        F.coalesce(F.sum("month_amount"), F.lit(0)).cast(MONEY).alias("month_sum"),
-        F.coalesce(F.sum("life_amount"), F.lit(0)).cast(MONEY).alias("life_sum"),
+        total_of("month_amount", MONEY).alias("month_sum"),
+        total_of("life_amount", MONEY).alias("life_sum"),
     )
 
 

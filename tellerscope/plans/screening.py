@@ -23,7 +23,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tellerscope.functions import in_previous_month, previous_month_start
+from tellerscope.functions import (
+    exclude_values,
+    in_previous_month,
+    previous_month_start,
+    total_of,
+    total_where,
+)
 from tellerscope.operators import burst_ids, keep_large_groups, neighbour_gaps, once_per_tx
 from tellerscope.plans.identity import chosen_details
 from tellerscope.sources import Tables
@@ -47,10 +53,6 @@ def _ts(value: dt.datetime | dt.date):
     return F.lit(value).cast("timestamp_ntz")
 
 
-def _not_excluded(col: str, excluded: Sequence[str]):
-    return ~F.col(col).isin(list(excluded)) if excluded else F.lit(True)
-
-
 # ---------------------------------------------------------------- high volume
 
 
@@ -60,14 +62,14 @@ def lifetime_cash_by_account(transactions: DataFrame, accounts: DataFrame) -> Da
     kind = F.col("tx_type")
 
     def cash_of(code: int):
-        return F.coalesce(F.sum(F.when(kind == code, cash)), F.lit(0)).cast(MONEY)
+        return total_where(kind == code, cash, MONEY)
 
     per_account = (
         once_per_tx(transactions.select("tx_id", "account_id", "tx_type", "cash", "server_time"))
         .groupBy("account_id")
         .agg(
             F.count("*").alias("transactions"),
-            F.coalesce(F.sum(cash), F.lit(0)).cast(MONEY).alias("total_cash"),
+            total_of(cash, MONEY).alias("total_cash"),
             cash_of(0).alias("bought"),
             cash_of(1).alias("sold"),
             cash_of(2).alias("withdrawn"),
@@ -160,9 +162,7 @@ def shared_wallets(
     """
     month = (
         transactions.where(
-            in_previous_month("server_time", as_of)
-            & F.col("wallet").isNotNull()
-            & _not_excluded("wallet", excluded_wallets)
+            in_previous_month("server_time", as_of) & exclude_values("wallet", excluded_wallets)
         )
         .select("tx_id", "account_id", "wallet", "cash", "site_id")
     )
@@ -188,7 +188,7 @@ def shared_wallets_by_month(
     """The shared-wallet screen for every calendar month at once."""
     per_pair = (
         once_per_tx(
-            transactions.where(F.col("wallet").isNotNull() & _not_excluded("wallet", excluded_wallets)).select(
+            transactions.where(exclude_values("wallet", excluded_wallets)).select(
                 "tx_id", "account_id", "wallet", "cash", "server_time"
             )
         )

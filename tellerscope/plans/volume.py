@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tellerscope.functions import in_date_range, parse_export_day, utc_day
+from tellerscope.functions import exclude_keeping_nulls, in_date_range, parse_export_day, utc_day
 from tellerscope.operators import forward_fill, once_per_tx, resample_daily
 from tellerscope.schemas import CRYPTO
 from tellerscope.session import scratch_root
@@ -64,9 +64,7 @@ def competitor_daily_volume(
     so a dropped line still passes its date on; lines to no address are kept.
     """
     lines = parse_competitor_exports(exports, chunk_rows)
-    if excluded_addresses:
-        lines = lines.where(F.col("sent_to").isNull() | ~F.col("sent_to").isin(list(excluded_addresses)))
-    lines = lines.where(F.col("day").isNotNull())
+    lines = lines.where(exclude_keeping_nulls("sent_to", excluded_addresses) & F.col("day").isNotNull())
     return resample_daily(lines, ["source"], "day", "amount", zero=F.lit(0).cast(SERIES)).select(
         "source", "day", F.col("amount").cast(SERIES).alias("amount")
     )
