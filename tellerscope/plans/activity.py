@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tellerscope.functions import count_distinct_with_null, exclude_values
+from tellerscope.functions import count_distinct_with_null, exclude_values, total_of
 from tellerscope.operators import once_per_tx
 from tellerscope.operators.components import connected_components
 from tellerscope.sources import Tables
 
 MONEY = "decimal(28,2)"
 TRAILING_DAYS = 31
+# Cash amount from which a money business files a currency transaction report.
+REPORTING_THRESHOLD = 10_000
+# A week is unusual when it exceeds the mean of at least this many earlier
+# active weeks of the account by more than this many standard deviations.
+MIN_HISTORY_WEEKS = 4
+UNUSUAL_DEVIATIONS = 3.0
 
 
 def distinct_wallets_per_account(transactions: DataFrame) -> DataFrame:
@@ -58,6 +64,89 @@ def trailing_cash_by_account(accounts: DataFrame, transactions: DataFrame, days:
     )
 
 
+def _completed_buys(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Completed cash buys, each counted once, with the given columns."""
+    done = transactions.where((F.col("tx_type") == 0) & (F.col("status") == 1))
+    return once_per_tx(done.select("tx_id", *columns))
+
+
+def structuring_alerts(
+    transactions: DataFrame, accounts: DataFrame, threshold: int = REPORTING_THRESHOLD, min_buys: int = 2
+) -> DataFrame:
+    """Account-days whose completed cash buys reach ``threshold`` only together.
+
+    A day is flagged when the account made at least ``min_buys`` completed
+    buys that each stay under ``threshold`` but add up to ``threshold`` or
+    more: cash split to avoid a currency transaction report. Days are calendar
+    days of the operator's clock; ``machines`` shows whether the buys were
+    spread over several machines. Buys are summed per (account, day) with
+    map-side partial aggregation, so even an account with a large share of all
+    rows is reduced in every task before the shuffle, and only flagged days
+    meet the accounts table. Alerts of accounts missing from ``accounts`` are
+    kept with a null ``public_id``.
+    """
+    buys = _completed_buys(
+        transactions.where(F.col("cash").isNotNull()), ["account_id", "machine_id", "server_time", "cash"]
+    )
+    days = (
+        buys.groupBy("account_id", F.to_date("server_time").alias("day"))
+        .agg(
+            F.count("*").alias("buys"),
+            F.count_distinct("machine_id").alias("machines"),
+            F.sum("cash").cast(MONEY).alias("total_cash"),
+            F.max("cash").alias("largest_buy"),
+            F.min("server_time").alias("first_time"),
+            F.max("server_time").alias("last_time"),
+        )
+        .where(
+            (F.col("buys") >= min_buys) & (F.col("largest_buy") < threshold) & (F.col("total_cash") >= threshold)
+        )
+    )
+    return days.join(accounts.select("account_id", "public_id"), "account_id", "left").select(
+        "account_id", "public_id", "day", "buys", "machines", "total_cash", "largest_buy", "first_time", "last_time"
+    )
+
+
+def weekly_velocity(
+    transactions: DataFrame,
+    accounts: DataFrame,
+    min_history: int = MIN_HISTORY_WEEKS,
+    deviations: float = UNUSUAL_DEVIATIONS,
+) -> DataFrame:
+    """Per account and active week: completed buys, cash, machines and wallets, flagged when unusual.
+
+    Weeks start on Monday. ``prior_weeks``, ``prior_mean`` and ``prior_std``
+    describe the account's earlier active weeks (weeks without buys are not
+    counted). A week is ``unusual`` when there are at least ``min_history``
+    earlier weeks and its cash exceeds their mean by more than ``deviations``
+    sample standard deviations. The window runs over one row per account and
+    week, so its partitions stay small however active an account is.
+    """
+    buys = _completed_buys(transactions, ["account_id", "machine_id", "wallet", "server_time", "cash"])
+    weeks = buys.groupBy("account_id", F.date_trunc("week", "server_time").cast("date").alias("week")).agg(
+        F.count("*").alias("buys"),
+        total_of("cash", MONEY).alias("cash"),
+        F.count_distinct("machine_id").alias("machines"),
+        F.count_distinct("wallet").alias("wallets"),
+    )
+    earlier = Window.partitionBy("account_id").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    amount = F.col("cash").cast("double")
+    history = weeks.select(
+        "*",
+        F.count(F.lit(1)).over(earlier).alias("prior_weeks"),
+        F.sum("cash").over(earlier).alias("_sum"),
+        F.avg(amount).over(earlier).alias("_mean"),
+        F.stddev_samp(amount).over(earlier).alias("_std"),
+    )
+    unusual = (F.col("prior_weeks") >= min_history) & (amount > F.col("_mean") + F.lit(deviations) * F.col("_std"))
+    return history.join(accounts.select("account_id", "public_id"), "account_id", "left").select(
+        "account_id", "public_id", "week", "buys", "cash", "machines", "wallets", "prior_weeks",
+        F.try_divide(F.col("_sum"), F.col("prior_weeks")).cast(MONEY).alias("prior_mean"),
+        F.col("_std").cast(MONEY).alias("prior_std"),
+        F.coalesce(unusual, F.lit(False)).alias("unusual"),
+    )
+
+
 def wallet_linked_account_groups(transactions: DataFrame, excluded_wallets: Sequence[str] = ()) -> DataFrame:
     """Accounts linked through any chain of shared destination wallets.
 
@@ -101,6 +190,16 @@ def wallet_linked_account_groups_job(spark: SparkSession, root: str) -> DataFram
     return wallet_linked_account_groups(Tables(spark, root).transactions)
 
 
+def structuring_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return structuring_alerts(t.transactions, t.accounts)
+
+
+def weekly_velocity_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return weekly_velocity(t.transactions, t.accounts)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 DISTINCT_WALLETS_PER_ACCOUNT_SQL = """
@@ -124,3 +223,43 @@ SELECT a.account_id, a.updated_time, CAST(coalesce(s.cash, 0) AS DECIMAL(28,2))
 FROM accounts a LEFT JOIN s USING (account_id)
 WHERE a.updated_time IS NOT NULL
 """
+
+STRUCTURING_ALERTS_SQL = """
+WITH b AS (
+    SELECT DISTINCT tx_id, account_id, machine_id, server_time, cash FROM atm_transactions
+    WHERE tx_type = 0 AND status = 1 AND cash IS NOT NULL
+),
+d AS (
+    SELECT account_id, CAST(server_time AS DATE) AS day, count(*) AS buys, count(DISTINCT machine_id) AS machines,
+           CAST(sum(cash) AS DECIMAL(28,2)) AS total_cash, max(cash) AS largest_buy,
+           min(server_time) AS first_time, max(server_time) AS last_time
+    FROM b GROUP BY 1, 2
+    HAVING count(*) >= 2 AND max(cash) < 10000 AND sum(cash) >= 10000
+)
+SELECT d.account_id, a.public_id, d.day, d.buys, d.machines, d.total_cash, d.largest_buy, d.first_time, d.last_time
+FROM d LEFT JOIN accounts a USING (account_id)
+"""
+
+WEEKLY_VELOCITY_SQL = """
+WITH b AS (
+    SELECT DISTINCT tx_id, account_id, machine_id, wallet, server_time, cash FROM atm_transactions
+    WHERE tx_type = 0 AND status = 1
+),
+w AS (
+    SELECT account_id, CAST(date_trunc('week', server_time) AS DATE) AS week, count(*) AS buys,
+           CAST(coalesce(sum(cash), 0) AS DECIMAL(28,2)) AS cash,
+           count(DISTINCT machine_id) AS machines, count(DISTINCT wallet) AS wallets
+    FROM b GROUP BY 1, 2
+),
+h AS (
+    SELECT *, count(*) OVER prior AS prior_weeks,
+           avg(CAST(cash AS DOUBLE)) OVER prior AS m, stddev_samp(CAST(cash AS DOUBLE)) OVER prior AS s,
+           round(CAST(sum(cash) OVER prior * 100 AS DOUBLE) / count(*) OVER prior) / 100 AS mean_cents
+    FROM w
+    WINDOW prior AS (PARTITION BY account_id ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT h.account_id, a.public_id, h.week, h.buys, h.cash, h.machines, h.wallets, h.prior_weeks,
+       CAST(h.mean_cents AS DECIMAL(28,2)) AS prior_mean, CAST(h.s AS DECIMAL(28,2)) AS prior_std,
+       coalesce(h.prior_weeks >= 4 AND CAST(h.cash AS DOUBLE) > h.m + 3.0 * h.s, false) AS unusual
+FROM h LEFT JOIN accounts a USING (account_id)
+"""

@@ -12,8 +12,10 @@ from tests.compare import assert_same
     [
         (activity.distinct_wallets_per_account_job, activity.DISTINCT_WALLETS_PER_ACCOUNT_SQL),
         (activity.trailing_cash_by_account_job, activity.TRAILING_CASH_BY_ACCOUNT_SQL),
+        (activity.structuring_alerts_job, activity.STRUCTURING_ALERTS_SQL),
+        (activity.weekly_velocity_job, activity.WEEKLY_VELOCITY_SQL),
     ],
-    ids=["distinct_wallets_per_account", "trailing_cash_by_account"],
+    ids=["distinct_wallets_per_account", "trailing_cash_by_account", "structuring_alerts", "weekly_velocity"],
 )
 def test_matches_reference_sql(spark, root, duck, job, sql):
     assert_same(job(spark, root), duck, sql)

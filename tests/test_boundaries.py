@@ -6,7 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from tellerscope import schemas
-from tellerscope.plans import case_file, identity, reconciliation, review, screening, volume
+from tellerscope.plans import activity, case_file, identity, reconciliation, review, screening, volume
 
 T0 = dt.datetime(2021, 2, 10, 12, 0)
 
@@ -208,3 +208,53 @@ def test_empty_inputs_give_empty_typed_results(spark):
     assert result.count() == 0
     assert result.schema.simpleString() == (
         "struct<band_floor:bigint,public_id:string,total_cash:decimal(28,2),last_time:timestamp_ntz>")
+
+
+def test_structuring_needs_several_buys_each_under_the_threshold(spark):
+    day = dt.datetime(2021, 2, 10, 9, 0)
+    t = tx(spark, [
+        # account 1: two buys of 5,000.00 reach the threshold exactly; a re-sent copy and a sell are ignored
+        {"tx_id": 1, "account_id": 1, "cash": D("5000.00"), "server_time": day, "machine_id": 1},
+        {"tx_id": 2, "account_id": 1, "cash": D("5000.00"), "server_time": day + dt.timedelta(hours=3), "machine_id": 2},
+        {"tx_id": 2, "account_id": 1, "cash": D("5000.00"), "server_time": day + dt.timedelta(hours=3), "machine_id": 2},
+        {"tx_id": 3, "account_id": 1, "cash": D("9000.00"), "server_time": day, "tx_type": 1},
+        # account 2: one buy at the threshold is a reportable buy, not a split one
+        {"tx_id": 4, "account_id": 2, "cash": D("10000.00"), "server_time": day},
+        {"tx_id": 5, "account_id": 2, "cash": D("100.00"), "server_time": day},
+        # account 3: just under the threshold in total, and a failed buy does not count
+        {"tx_id": 6, "account_id": 3, "cash": D("4999.99"), "server_time": day},
+        {"tx_id": 7, "account_id": 3, "cash": D("5000.00"), "server_time": day},
+        {"tx_id": 8, "account_id": 3, "cash": D("5000.00"), "server_time": day, "status": 0},
+        # account 4: enough in total, but split over two calendar days
+        {"tx_id": 9, "account_id": 4, "cash": D("6000.00"), "server_time": dt.datetime(2021, 2, 10, 23, 30)},
+        {"tx_id": 10, "account_id": 4, "cash": D("6000.00"), "server_time": dt.datetime(2021, 2, 11, 0, 30)},
+        # account 5 has no account row and is still reported; a null cash buy is skipped
+        {"tx_id": 11, "account_id": 5, "cash": D("9999.99"), "server_time": day},
+        {"tx_id": 12, "account_id": 5, "cash": D("0.01"), "server_time": day},
+        {"tx_id": 13, "account_id": 5, "cash": None, "server_time": day},
+    ])
+    a = accounts(spark, [{"account_id": i} for i in (1, 2, 3, 4)])
+    got = {r["account_id"]: r for r in activity.structuring_alerts(t, a).collect()}
+    assert set(got) == {1, 5}
+    assert (got[1]["buys"], got[1]["machines"], got[1]["total_cash"]) == (2, 2, D("10000.00"))
+    assert got[1]["public_id"] == "U1" and got[1]["day"] == dt.date(2021, 2, 10)
+    assert (got[5]["public_id"], got[5]["buys"], got[5]["largest_buy"]) == (None, 2, D("9999.99"))
+
+
+def test_weekly_velocity_flags_a_week_far_above_the_accounts_history(spark):
+    monday = dt.datetime(2021, 1, 4, 10, 0)
+    rows = []
+    for week, cash in enumerate(["100.00", "120.00", "80.00", "100.00", "5000.00", "100.00"]):
+        rows.append({"account_id": 1, "cash": D(cash), "server_time": monday + dt.timedelta(weeks=week, days=week % 3)})
+    rows.append({"account_id": 1, "cash": D("50.00"), "server_time": monday + dt.timedelta(weeks=1), "wallet": "w1"})
+    rows.append({"account_id": 1, "cash": D("50.00"), "server_time": monday + dt.timedelta(weeks=1), "wallet": "w2",
+                 "machine_id": 2})
+    t = tx(spark, rows)
+    got = {r["week"]: r for r in activity.weekly_velocity(t, accounts(spark, [{"account_id": 1}])).collect()}
+    weeks = sorted(got)
+    assert weeks[0] == dt.date(2021, 1, 4) and len(weeks) == 6
+    assert [got[w]["prior_weeks"] for w in weeks] == [0, 1, 2, 3, 4, 5]
+    assert [got[w]["unusual"] for w in weeks] == [False, False, False, False, True, False]
+    second = got[weeks[1]]
+    assert (second["buys"], second["cash"], second["machines"], second["wallets"]) == (3, D("220.00"), 2, 2)
+    assert got[weeks[4]]["prior_mean"] == D("125.00")
