@@ -9,7 +9,7 @@ and returned as one long table, instead of one filter-and-aggregate per series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerscope.functions import count_nonzero, mean_of, parse_signed_amount, parse_slash_date, total_of
@@ -114,8 +114,7 @@ def rejection_share(review_log: DataFrame, sheet: str) -> DataFrame:
     per_reason = _rejected(review_log, sheet).groupBy("reason").agg(
         total_of("month_amount", MONEY).alias("amount")
     )
-    everything = Window.partitionBy()
-    total = F.sum("amount").over(everything)
+    total = per_reason.select(F.sum("amount")).scalar()
     return per_reason.select(
         "reason",
         "amount",
