@@ -19,7 +19,7 @@ from tellerscope.functions import count_distinct_with_null, decode_tx_type, form
 from tellerscope.operators import once_per_tx, resolve_location
 from tellerscope.operators.locations import machine_site_usage
 from tellerscope.plans.identity import enriched_accounts
-from tellerscope.session import ensure_checkpoint_dir
+from tellerscope.session import scratch_root
 from tellerscope.sources import Tables
 
 MONEY = "decimal(28,2)"
@@ -247,17 +247,26 @@ def case_file_counts(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def write_case_files(tables: dict[str, DataFrame], root: str) -> None:
-    """Write the case-file tables, partitioned by case, plus the unmatched requests.
+def write_case_files(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write the case-file tables, keyed by ``case_id``, plus the unmatched requests.
 
-    Each table is replaced as a whole, so a rerun replaces the written case
-    files; a case without transactions still gets its identity and signup
-    location rows.
+    Each table is one Parquet folder with a ``case_id`` column, its rows
+    sorted by case within each file so a reader of one case skips the other
+    cases' row groups. A folder per case would write a small file per case
+    and table, which costs more than the case rows themselves. Each table is
+    replaced as a whole, so a rerun replaces the written case files; a case
+    without transactions still gets its identity and signup location rows.
+    Returns the written tables as read back (with their declared schemas, so
+    a table without rows reads back empty), next to the resolved requests.
     """
     outputs = {name: df for name, df in tables.items() if name != "requests"}
     outputs["unmatched_requests"] = unmatched_requests(tables["requests"])
+    written = {"requests": tables["requests"]}
     for name, df in outputs.items():
-        df.write.mode("overwrite").partitionBy("case_id").parquet(os.path.join(root, name))
+        path = os.path.join(root, name)
+        df.sortWithinPartitions("case_id").write.mode("overwrite").parquet(path)
+        written[name] = df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return written
 
 
 # ---------------------------------------------------------------- jobs
@@ -302,8 +311,9 @@ def case_transaction_locations_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def case_file_report_job(spark: SparkSession, root: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return case_file_counts(case_file_tables(Tables(spark, root)))
+    """Build and write every case's file, then count each case's rows in the written tables."""
+    out = os.path.join(scratch_root(spark), "case_files")
+    return case_file_counts(write_case_files(case_file_tables(Tables(spark, root)), out))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
