@@ -19,7 +19,7 @@ from tellerscope.functions import count_distinct_with_null, decode_tx_type, form
 from tellerscope.operators import once_per_tx, resolve_location
 from tellerscope.operators.locations import machine_site_usage
 from tellerscope.plans.identity import enriched_accounts
-from tellerscope.session import scratch_root
+from tellerscope.session import output_folder
 from tellerscope.sources import Tables
 
 MONEY = "decimal(28,2)"
@@ -312,7 +312,7 @@ def case_transaction_locations_job(spark: SparkSession, root: str) -> DataFrame:
 
 def case_file_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Build and write every case's file, then count each case's rows in the written tables."""
-    out = os.path.join(scratch_root(spark), "case_files")
+    out = output_folder(spark, "case_files", root)
     return case_file_counts(write_case_files(case_file_tables(Tables(spark, root)), out))
 
 

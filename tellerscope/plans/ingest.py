@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerscope.operators import once_per_tx
+from tellerscope.session import output_folder
 from tellerscope.sources import Tables
 
 KNOWN_TYPES = (0, 1, 2)
@@ -44,21 +45,32 @@ def ingest_transactions(
     return tx.select(*transactions.columns, issues.alias("issues"))
 
 
-def write_ingested(checked: DataFrame, root: str) -> None:
-    """Write clean rows to ``root/curated`` by month and the rest to ``root/quarantine``, replacing both."""
-    clean = checked.where(F.size("issues") == 0).drop("issues")
-    (
-        clean.withColumn("month", F.trunc(F.to_date("server_time"), "month"))
-        .write.mode("overwrite")
-        .partitionBy("month")
-        .parquet(os.path.join(root, "curated"))
+def write_ingested(checked: DataFrame, root: str) -> DataFrame:
+    """Write clean rows to ``root/curated`` by month and the rest to ``root/quarantine``, replacing both.
+
+    Returns both tables as read back, as one table of checked rows again
+    (clean rows with an empty ``issues`` list).
+    """
+    spark = checked.sparkSession
+    clean = checked.where(F.size("issues") == 0).drop("issues").withColumn(
+        "month", F.trunc(F.to_date("server_time"), "month")
+    )
+    quarantined = checked.where(F.size("issues") > 0)
+    curated_path, quarantine_path = os.path.join(root, "curated"), os.path.join(root, "quarantine")
+    clean.write.mode("overwrite").partitionBy("month").parquet(curated_path)
+    quarantined.write.mode("overwrite").parquet(quarantine_path)
+    no_issues = F.array().cast(checked.schema["issues"].dataType)
+    curated = spark.read.schema(clean.schema).parquet(curated_path).drop("month")
+    return curated.withColumn("issues", no_issues).unionByName(
+        spark.read.schema(quarantined.schema).parquet(quarantine_path)
     )
-    checked.where(F.size("issues") > 0).write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
 
 
 def ingest_transactions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Check the extract, write the curated and quarantine tables, and return the checked rows as written."""
     t = Tables(spark, root)
-    return ingest_transactions(t.transactions, t.accounts, t.machines, t.sites)
+    checked = ingest_transactions(t.transactions, t.accounts, t.machines, t.sites)
+    return write_ingested(checked, output_folder(spark, "ingest_transactions", root))
 
 
 INGEST_TRANSACTIONS_SQL = """

@@ -28,6 +28,7 @@ from tellerscope.functions import (
     total_where,
 )
 from tellerscope.operators import best_site, once_per_tx
+from tellerscope.session import output_folder
 from tellerscope.sources import Tables
 
 PARTNER_GROUP = 15
@@ -168,14 +169,18 @@ def reconcile_deposits(
     return match_deposits(deposits, collections)
 
 
-def write_reconciliation(matched: DataFrame, root: str) -> None:
-    """One output per settle date; only the dates present are replaced, empty dates write nothing."""
+def write_reconciliation(matched: DataFrame, root: str) -> DataFrame:
+    """One output per settle date; only the dates present are replaced, empty dates write nothing.
+
+    Returns every settle date's output under ``root`` as read back.
+    """
     (
         matched.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("settle_date")
         .parquet(root)
     )
+    return matched.sparkSession.read.schema(matched.schema).parquet(root).select(*matched.columns)
 
 
 def deposit_match_counts(
@@ -339,8 +344,11 @@ def dropped_bank_deposits_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_deposits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile the default settle dates, write one output per date, and return those dates as written."""
     t = Tables(spark, root)
-    return reconcile_deposits(t.bank_deposits, t.cash_collections, t.machines, t.machine_groups, DEFAULT_SETTLE_DATES)
+    matched = reconcile_deposits(t.bank_deposits, t.cash_collections, t.machines, t.machine_groups, DEFAULT_SETTLE_DATES)
+    written = write_reconciliation(matched, output_folder(spark, "reconcile_deposits", root))
+    return written.where(F.col("settle_date").isin(list(DEFAULT_SETTLE_DATES)))
 
 
 def deposit_match_counts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,11 +9,15 @@ and returned as one long table, instead of one filter-and-aggregate per series.
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerscope.functions import count_nonzero, mean_of, parse_signed_amount, parse_slash_date, total_of
 from tellerscope.operators import once_per_tx, summary_with_total
+from tellerscope.session import output_folder
 from tellerscope.sources import Tables, write_report
 
 DEFAULT_SHEET = "January '21"
@@ -171,9 +175,9 @@ def monthly_kpi_tables(review_log: DataFrame, sheet: str) -> dict[str, DataFrame
     }
 
 
-def write_monthly_kpi_report(review_log: DataFrame, sheet: str, root: str) -> None:
+def write_monthly_kpi_report(review_log: DataFrame, sheet: str, root: str) -> dict[str, DataFrame]:
     """Write the month's report as named tables under ``root``, replacing an earlier run."""
-    write_report(monthly_kpi_tables(review_log, sheet), root)
+    return write_report(monthly_kpi_tables(review_log, sheet), root)
 
 
 # ---------------------------------------------------------------- jobs
@@ -196,7 +200,10 @@ def rejection_share_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_kpi_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_kpi_tables(Tables(spark, root).review_log, DEFAULT_SHEET)["kpis"]
+    """Write the month's summary, KPI series and shares, returning the KPI series as written."""
+    sheet_folder = re.sub(r"[^0-9A-Za-z]+", "_", DEFAULT_SHEET).strip("_")
+    out = os.path.join(output_folder(spark, "monthly_kpi_report", root), sheet_folder)
+    return write_monthly_kpi_report(Tables(spark, root).review_log, DEFAULT_SHEET, out)["kpis"]
 
 
 def rejection_kpis_by_sheet_job(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,7 @@ from tellerscope.functions import (
 )
 from tellerscope.operators import burst_ids, keep_large_groups, neighbour_gaps, once_per_tx
 from tellerscope.plans.identity import chosen_details
+from tellerscope.session import output_folder
 from tellerscope.sources import Tables
 
 # The month whose screens the registered jobs produce: the data ends in March
@@ -380,25 +381,23 @@ def tag_screens(screens: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def write_monthly_reports(screens: dict[str, DataFrame], root: str, as_of: dt.date) -> None:
+def write_monthly_reports(screens: dict[str, DataFrame], root: str, as_of: dt.date) -> dict[str, DataFrame]:
     """Write the month's three reports in one job, replacing an earlier run of that month.
 
     The reports are written together as one table partitioned by ``as_of``
     with a ``screen`` column, under dynamic partition overwrite: the month's
     folder is swapped in at job commit, so a failed run leaves the previous
-    reports whole and never a mix of old and new.
+    reports whole and never a mix of old and new. Returns each screen's rows
+    of that month as read back.
     """
     wide = None
     for name, df in screens.items():
         part = df.withColumn("screen", F.lit(name))
         wide = part if wide is None else wide.unionByName(part, allowMissingColumns=True)
-    (
-        wide.withColumn("as_of", F.lit(as_of))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of")
-        .parquet(root)
-    )
+    wide = wide.withColumn("as_of", F.lit(as_of))
+    wide.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(root)
+    back = wide.sparkSession.read.schema(wide.schema).parquet(root).where(F.col("as_of") == F.lit(as_of))
+    return {name: back.where(F.col("screen") == name).select(*df.columns) for name, df in screens.items()}
 
 
 def multi_screen_accounts(t: Tables, as_of: dt.date, excluded_wallets: Sequence[str] = ()) -> DataFrame:
@@ -474,7 +473,9 @@ def screening_report_blanking_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_screening_job(spark: SparkSession, root: str) -> DataFrame:
-    return tag_screens(monthly_screens(Tables(spark, root), DEFAULT_AS_OF))
+    """Run and write the month's three screens, returning them tagged as written."""
+    out = output_folder(spark, "monthly_screens", root)
+    return tag_screens(write_monthly_reports(monthly_screens(Tables(spark, root), DEFAULT_AS_OF), out, DEFAULT_AS_OF))
 
 
 def multi_screen_accounts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,6 @@ internal series stacked on that competitor's series.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from tellerscope.functions import exclude_keeping_nulls, in_date_range, parse_export_day, utc_day
 from tellerscope.operators import forward_fill, once_per_tx, resample_daily
 from tellerscope.schemas import CRYPTO
-from tellerscope.session import scratch_root
+from tellerscope.session import output_folder
 from tellerscope.sources import Tables, read_back, replace_feed
 
 DEFAULT_AS_OF = dt.date(2021, 3, 31)
@@ -209,7 +208,7 @@ def volume_comparison_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def competitor_feed_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    out = os.path.join(scratch_root(spark), "competitor_feeds")
+    out = output_folder(spark, "competitor_feeds", root)
     return refresh_competitor_feeds(volume_comparison(*_series(Tables(spark, root))), out)
 
 

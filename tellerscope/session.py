@@ -9,6 +9,7 @@ is under ``spark.sql.autoBroadcastJoinThreshold``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -72,3 +73,16 @@ def scratch_root(spark: SparkSession) -> str:
     """A folder next to the checkpoints for intermediate tables of one run."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "tables")
+
+
+def output_folder(spark: SparkSession, report: str, source_root: str) -> str:
+    """Where a job writes ``report`` for the tables under ``source_root``.
+
+    The folder lies next to the checkpoints and is named for the report and
+    the source folder, so a rerun over the same tables replaces its earlier
+    output, while runs over other tables never mix with it (outputs replaced
+    by key, such as one folder per settle date, only replace the keys a run
+    writes).
+    """
+    digest = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:16]
+    return os.path.join(scratch_root(spark), report, digest)

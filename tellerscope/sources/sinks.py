@@ -14,10 +14,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_report(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -> None:
-    """Save each named table as its own folder under ``root``, replacing it."""
+def write_report(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Save each named table as its own folder under ``root``, replacing it.
+
+    Returns the tables as read back, with their declared schemas, so a table
+    without rows reads back empty.
+    """
+    written = {}
     for name, df in tables.items():
-        df.write.mode("overwrite").format(fmt).save(os.path.join(root, name))
+        path = os.path.join(root, name)
+        df.write.mode("overwrite").format(fmt).save(path)
+        written[name] = df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+    return written
 
 
 def write_by_key(df: DataFrame, root: str, keys: Sequence[str]) -> None:

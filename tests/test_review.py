@@ -1,6 +1,9 @@
+import os
+
 import pytest
 
 from tellerscope.plans import review
+from tellerscope.sources import Tables
 from tests.compare import assert_same
 
 CASES = [
@@ -18,3 +21,14 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, root, duck, job, sql):
     assert_same(job(spark, root), duck, sql)
+
+
+def test_monthly_kpi_report_writes_named_tables_and_replaces_them(spark, root, tmp_path):
+    log = Tables(spark, root).review_log
+    out = str(tmp_path / "kpi")
+    review.write_monthly_kpi_report(log, review.DEFAULT_SHEET, out)
+    written = review.write_monthly_kpi_report(log, review.DEFAULT_SHEET, out)
+    assert sorted(os.listdir(out)) == ["kpis", "shares", "summary"]
+    built = review.monthly_kpi_tables(log, review.DEFAULT_SHEET)
+    for name, df in built.items():
+        assert sorted(map(repr, written[name].collect())) == sorted(map(repr, df.collect()))
