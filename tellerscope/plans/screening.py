@@ -18,6 +18,7 @@ partial aggregation, and only those small results meet the accounts table.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -400,6 +401,23 @@ def write_monthly_reports(screens: dict[str, DataFrame], root: str, as_of: dt.da
     return {name: back.where(F.col("screen") == name).select(*df.columns) for name, df in screens.items()}
 
 
+def write_screen_report(report: DataFrame, root: str, as_of: dt.date, by: Sequence[str] = ()) -> DataFrame:
+    """Write one screen's report for the month to ``root/as_of=<date>``, replacing an earlier run.
+
+    With ``by``, the month's folder holds one output folder per value (the
+    high-volume screen writes one per band) and a value without rows writes
+    nothing. The month's folder is replaced as a whole, so an output that a
+    rerun no longer produces does not linger. Returns the month's report as
+    read back.
+    """
+    path = os.path.join(root, f"as_of={as_of.isoformat()}")
+    writer = report.write.mode("overwrite")
+    if by:
+        writer = writer.partitionBy(*by)
+    writer.parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path).select(*report.columns)
+
+
 def multi_screen_accounts(t: Tables, as_of: dt.date, excluded_wallets: Sequence[str] = ()) -> DataFrame:
     """Customers flagged by at least two of the three screens of the same month."""
     flagged = tag_screens(monthly_screens(t, as_of, excluded_wallets)).select("public_id", "screen").distinct()
@@ -424,8 +442,10 @@ def lifetime_cash_by_account_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_volume_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Screen the month and write one output per band, returning the report as written."""
     t = Tables(spark, root)
-    return high_volume_customers(t.transactions, t.accounts, DEFAULT_AS_OF)
+    report = high_volume_customers(t.transactions, t.accounts, DEFAULT_AS_OF)
+    return write_screen_report(report, output_folder(spark, "high_volume", root), DEFAULT_AS_OF, by=["band_floor"])
 
 
 def high_volume_band_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -434,8 +454,10 @@ def high_volume_band_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_wallets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Screen the month, write its report and return it as written."""
     t = Tables(spark, root)
-    return shared_wallets(t.transactions, t.accounts, t.account_details, t.sites, DEFAULT_AS_OF)
+    report = shared_wallets(t.transactions, t.accounts, t.account_details, t.sites, DEFAULT_AS_OF)
+    return write_screen_report(report, output_folder(spark, "shared_wallets", root), DEFAULT_AS_OF)
 
 
 def shared_wallets_by_month_job(spark: SparkSession, root: str) -> DataFrame:
@@ -444,8 +466,10 @@ def shared_wallets_by_month_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stacked_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Screen the month, write its report and return it as written."""
     t = Tables(spark, root)
-    return stacked_accounts(t.accounts, t.transactions, t.machines, DEFAULT_AS_OF)
+    report = stacked_accounts(t.accounts, t.transactions, t.machines, DEFAULT_AS_OF)
+    return write_screen_report(report, output_folder(spark, "stacked_accounts", root), DEFAULT_AS_OF)
 
 
 def stacked_accounts_by_month_job(spark: SparkSession, root: str) -> DataFrame:

@@ -166,3 +166,21 @@ def test_reconciliation_writes_one_folder_per_settle_date(spark, root, tmp_path)
     dates = {r["settle_date"] for r in matched.select("settle_date").distinct().collect()}
     folders = {name for name in os.listdir(out) if name.startswith("settle_date=")}
     assert folders == {f"settle_date={d.isoformat()}" for d in dates}
+
+
+def test_high_volume_report_has_one_output_per_band_and_rerun_replaces_it(spark, root, tmp_path):
+    t = Tables(spark, root)
+    as_of = screening.DEFAULT_AS_OF
+    report = screening.high_volume_customers(t.transactions, t.accounts, as_of)
+    out = str(tmp_path / "high_volume")
+    back = screening.write_screen_report(report, out, as_of, by=["band_floor"])
+    month = os.path.join(out, f"as_of={as_of.isoformat()}")
+    bands = {r["band_floor"] for r in report.select("band_floor").distinct().collect()}
+    assert len(bands) >= 2
+    assert {n for n in os.listdir(month) if n.startswith("band_floor=")} == {f"band_floor={b}" for b in bands}
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, report.collect()))
+
+    lowest = min(bands)
+    back = screening.write_screen_report(report.where(F.col("band_floor") == lowest), out, as_of, by=["band_floor"])
+    assert {n for n in os.listdir(month) if n.startswith("band_floor=")} == {f"band_floor={lowest}"}
+    assert {r["band_floor"] for r in back.collect()} == {lowest}
