@@ -152,7 +152,11 @@ def case_totals_of(rows: DataFrame) -> DataFrame:
 
 def case_transactions(requests: DataFrame, accounts: DataFrame, transactions: DataFrame, machines: DataFrame) -> DataFrame:
     """Transaction sheet: readable rows with the case totals repeated on each."""
-    rows = case_rows(requests, accounts, transactions, machines)
+    return transaction_sheet_of(case_rows(requests, accounts, transactions, machines))
+
+
+def transaction_sheet_of(rows: DataFrame) -> DataFrame:
+    """The transaction sheet from the cases' rows (``case_rows``)."""
     totals = case_totals_of(rows).select(
         "case_id", "total_bought", "total_withdrawn", "grand_total", "trailing_total", "wallet_count"
     )
@@ -175,9 +179,14 @@ def case_totals(requests: DataFrame, accounts: DataFrame, transactions: DataFram
 
 def case_wallet_totals(requests: DataFrame, accounts: DataFrame, transactions: DataFrame, machines: DataFrame) -> DataFrame:
     """Wallet sheet: cash per destination wallet of each case, sells included, plus a total row."""
-    rows = case_rows(requests, accounts, transactions, machines).where(F.col("wallet").isNotNull())
+    return wallet_sheet_of(case_rows(requests, accounts, transactions, machines))
+
+
+def wallet_sheet_of(rows: DataFrame) -> DataFrame:
+    """The wallet sheet from the cases' rows (``case_rows``)."""
     return (
-        rows.rollup("case_id", "wallet")
+        rows.where(F.col("wallet").isNotNull())
+        .rollup("case_id", "wallet")
         .agg(
             total_of("cash", MONEY).alias("cash"),
             F.grouping("case_id").alias("_all"),
@@ -197,11 +206,15 @@ def case_transaction_locations(
     machine_sites: DataFrame | None = None,
 ) -> DataFrame:
     """Best known address of every machine the case's accounts transacted at."""
-    pairs = (
-        case_rows(requests, accounts, transactions, machines)
-        .select("case_id", "account_id", "machine_id", "machine_number")
-        .distinct()
-    )
+    rows = case_rows(requests, accounts, transactions, machines)
+    return transaction_locations_of(rows, transactions, sites, machine_sites)
+
+
+def transaction_locations_of(
+    rows: DataFrame, transactions: DataFrame, sites: DataFrame, machine_sites: DataFrame | None = None
+) -> DataFrame:
+    """The machine addresses from the cases' rows (``case_rows``)."""
+    pairs = rows.select("case_id", "account_id", "machine_id", "machine_number").distinct()
     return resolve_location(pairs, transactions, sites, machine_sites).select(*LOCATION_COLUMNS).distinct()
 
 
@@ -209,23 +222,24 @@ def case_file_tables(t: Tables) -> dict[str, DataFrame]:
     """All five case-file tables, plus the resolved requests, for every requested case.
 
     The transaction table is scanned twice in all: once for the requested
-    accounts' rows and once for the distinct (machine, site) usage. Both, and
-    the resolved requests, are materialised with reliable checkpoints and
-    shared by the five tables.
+    accounts' rows and once for the distinct (machine, site) usage. Both, the
+    resolved requests and the cases' typed rows (which three of the tables
+    read) are materialised with reliable checkpoints and shared. All but the
+    machine usage hold only the requested accounts' rows, so they stay small
+    however large the transaction table grows.
     """
     requests = load_case_requests(t.case_requests, t.accounts).checkpoint()
     wanted = requests.where(F.col("found")).select("account_id").distinct()
     case_tx = t.transactions.join(wanted, "account_id", "left_semi").checkpoint()
     machine_sites = machine_site_usage(t.transactions).checkpoint()
+    rows = case_rows(requests, t.accounts, case_tx, t.machines).checkpoint()
     return {
         "requests": requests,
         "identities": case_identities(requests, t.accounts, t.account_details, t.account_phones),
         "signup_locations": case_signup_locations(requests, t.accounts, case_tx, t.machines, t.sites, machine_sites),
-        "transactions": case_transactions(requests, t.accounts, case_tx, t.machines),
-        "transaction_locations": case_transaction_locations(
-            requests, t.accounts, case_tx, t.machines, t.sites, machine_sites
-        ),
-        "wallets": case_wallet_totals(requests, t.accounts, case_tx, t.machines),
+        "transactions": transaction_sheet_of(rows),
+        "transaction_locations": transaction_locations_of(rows, case_tx, t.sites, machine_sites),
+        "wallets": wallet_sheet_of(rows),
     }
 
 
