@@ -20,6 +20,11 @@ REPORTING_THRESHOLD = 10_000
 # active weeks of the account by more than this many standard deviations.
 MIN_HISTORY_WEEKS = 4
 UNUSUAL_DEVIATIONS = 3.0
+# An account is dormant after this many days without a completed buy (or,
+# before its first buy, since signup); its return is reported when that day's
+# completed buys reach this much cash.
+DORMANT_DAYS = 90
+REACTIVATION_CASH = 3_000
 
 
 def distinct_wallets_per_account(transactions: DataFrame) -> DataFrame:
@@ -147,6 +152,45 @@ def weekly_velocity(
     )
 
 
+def dormant_reactivations(
+    transactions: DataFrame,
+    accounts: DataFrame,
+    dormant_days: int = DORMANT_DAYS,
+    min_cash: int = REACTIVATION_CASH,
+) -> DataFrame:
+    """Days an account returns with a large cash buy after a long quiet spell.
+
+    The quiet spell runs from the account's previous day with a completed buy
+    (``since`` = 'last_buy') or, for its first such day, from its signup
+    (``since`` = 'signup'). A day is reported when the spell lasted at least
+    ``dormant_days`` days and the day's completed buys add up to ``min_cash``
+    or more: dormant and sleeper accounts suddenly used to move cash. Buys are
+    summed per (account, day) with map-side partial aggregation before the
+    window, which then runs over one row per active day of an account, so an
+    account with a large share of all transactions never sorts its raw rows in
+    one task. Days of accounts missing from ``accounts`` are compared with the
+    previous buy only.
+    """
+    buys = _completed_buys(transactions, ["account_id", "machine_id", "server_time", "cash"])
+    days = buys.groupBy("account_id", F.to_date("server_time").alias("day")).agg(
+        F.count("*").alias("buys"),
+        total_of("cash", MONEY).alias("cash"),
+        F.count_distinct("machine_id").alias("machines"),
+    )
+    by_day = Window.partitionBy("account_id").orderBy("day")
+    people = accounts.select("account_id", "public_id", F.to_date("created_time").alias("_signup"))
+    spells = days.join(people, "account_id", "left").withColumn("_last", F.lag("day").over(by_day))
+    previous = F.coalesce(F.col("_last"), F.col("_signup"))
+    idle = F.date_diff(F.col("day"), previous)
+    return spells.where((idle >= dormant_days) & (F.col("cash") >= min_cash)).select(
+        "account_id", "public_id", "day",
+        previous.alias("previous_day"),
+        idle.alias("idle_days"),
+        F.when(F.col("_last").isNotNull(), F.lit("last_buy")).otherwise(F.lit("signup")).alias("since"),
+        "buys", "cash", "machines",
+    )
+
+
 def wallet_linked_account_groups(transactions: DataFrame, excluded_wallets: Sequence[str] = ()) -> DataFrame:
     """Accounts linked through any chain of shared destination wallets.
 
@@ -200,6 +244,11 @@ def weekly_velocity_job(spark: SparkSession, root: str) -> DataFrame:
     return weekly_velocity(t.transactions, t.accounts)
 
 
+def dormant_reactivations_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return dormant_reactivations(t.transactions, t.accounts)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 DISTINCT_WALLETS_PER_ACCOUNT_SQL = """
@@ -263,3 +312,26 @@ SELECT h.account_id, a.public_id, h.week, h.buys, h.cash, h.machines, h.wallets,
        coalesce(h.prior_weeks >= 4 AND CAST(h.cash AS DOUBLE) > h.m + 3.0 * h.s, false) AS unusual
 FROM h LEFT JOIN accounts a USING (account_id)
 """
+
+DORMANT_REACTIVATIONS_SQL = """
+WITH b AS (
+    SELECT DISTINCT tx_id, account_id, machine_id, server_time, cash FROM atm_transactions
+    WHERE tx_type = 0 AND status = 1
+),
+d AS (
+    SELECT account_id, CAST(server_time AS DATE) AS day, count(*) AS buys,
+           CAST(coalesce(sum(cash), 0) AS DECIMAL(28,2)) AS cash, count(DISTINCT machine_id) AS machines
+    FROM b GROUP BY 1, 2
+),
+g AS (
+    SELECT d.*, a.public_id, CAST(a.created_time AS DATE) AS signup_day,
+           lag(d.day) OVER (PARTITION BY d.account_id ORDER BY d.day) AS last_day
+    FROM d LEFT JOIN accounts a USING (account_id)
+)
+SELECT account_id, public_id, day, coalesce(last_day, signup_day) AS previous_day,
+       CAST(day - coalesce(last_day, signup_day) AS INTEGER) AS idle_days,
+       CASE WHEN last_day IS NOT NULL THEN 'last_buy' ELSE 'signup' END AS since,
+       buys, cash, machines
+FROM g
+WHERE day - coalesce(last_day, signup_day) >= 90 AND cash >= 3000
+"""

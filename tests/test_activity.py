@@ -14,8 +14,12 @@ from tests.compare import assert_same
         (activity.trailing_cash_by_account_job, activity.TRAILING_CASH_BY_ACCOUNT_SQL),
         (activity.structuring_alerts_job, activity.STRUCTURING_ALERTS_SQL),
         (activity.weekly_velocity_job, activity.WEEKLY_VELOCITY_SQL),
+        (activity.dormant_reactivations_job, activity.DORMANT_REACTIVATIONS_SQL),
+    ],
+    ids=[
+        "distinct_wallets_per_account", "trailing_cash_by_account", "structuring_alerts", "weekly_velocity",
+        "dormant_reactivations",
     ],
-    ids=["distinct_wallets_per_account", "trailing_cash_by_account", "structuring_alerts", "weekly_velocity"],
 )
 def test_matches_reference_sql(spark, root, duck, job, sql):
     assert_same(job(spark, root), duck, sql)

@@ -258,3 +258,32 @@ def test_weekly_velocity_flags_a_week_far_above_the_accounts_history(spark):
     second = got[weeks[1]]
     assert (second["buys"], second["cash"], second["machines"], second["wallets"]) == (3, D("220.00"), 2, 2)
     assert got[weeks[4]]["prior_mean"] == D("125.00")
+
+
+def test_dormant_reactivation_counts_the_spell_from_the_last_buy_or_signup(spark):
+    t = tx(spark, [
+        # account 1: a buy, 90 quiet days, then 3,000.00 over two buys (a re-sent copy ignored)
+        {"tx_id": 1, "account_id": 1, "cash": D("50.00"), "server_time": dt.datetime(2020, 9, 1, 12)},
+        {"tx_id": 2, "account_id": 1, "cash": D("2000.00"), "server_time": dt.datetime(2020, 11, 30, 9)},
+        {"tx_id": 3, "account_id": 1, "cash": D("1000.00"), "server_time": dt.datetime(2020, 11, 30, 18), "machine_id": 2},
+        {"tx_id": 3, "account_id": 1, "cash": D("1000.00"), "server_time": dt.datetime(2020, 11, 30, 18), "machine_id": 2},
+        # account 2: 89 quiet days are not enough; a failed buy and a sell do not break or end a spell
+        {"tx_id": 4, "account_id": 2, "cash": D("50.00"), "server_time": dt.datetime(2020, 9, 1)},
+        {"tx_id": 5, "account_id": 2, "cash": D("50.00"), "server_time": dt.datetime(2020, 10, 1), "status": 0},
+        {"tx_id": 6, "account_id": 2, "cash": D("9000.00"), "server_time": dt.datetime(2020, 11, 29)},
+        {"tx_id": 7, "account_id": 2, "cash": D("9000.00"), "server_time": dt.datetime(2021, 3, 1), "tx_type": 1},
+        # account 3: a sleeper, first buy long after signup; 2,999.99 on a later spell is under the cash floor
+        {"tx_id": 8, "account_id": 3, "cash": D("5000.00"), "server_time": dt.datetime(2020, 6, 1)},
+        {"tx_id": 9, "account_id": 3, "cash": D("2999.99"), "server_time": dt.datetime(2020, 12, 1)},
+        # account 4 has no account row: its first buy has no spell to measure
+        {"tx_id": 10, "account_id": 4, "cash": D("7000.00"), "server_time": dt.datetime(2020, 12, 1)},
+    ])
+    a = accounts(spark, [{"account_id": 1}, {"account_id": 2}, {"account_id": 3}])
+    got = {r["account_id"]: r for r in activity.dormant_reactivations(t, a).collect()}
+    assert set(got) == {1, 3}
+    one = got[1]
+    assert (one["day"], one["previous_day"], one["idle_days"], one["since"]) == (
+        dt.date(2020, 11, 30), dt.date(2020, 9, 1), 90, "last_buy")
+    assert (one["buys"], one["cash"], one["machines"], one["public_id"]) == (2, D("3000.00"), 2, "U1")
+    three = got[3]
+    assert (three["previous_day"], three["since"], three["idle_days"]) == (dt.date(2020, 1, 1), "signup", 152)
