@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,17 +49,24 @@ def ingest_transactions(
 def write_ingested(checked: DataFrame, root: str) -> DataFrame:
     """Write clean rows to ``root/curated`` by month and the rest to ``root/quarantine``, replacing both.
 
-    Returns both tables as read back, as one table of checked rows again
-    (clean rows with an empty ``issues`` list).
+    The checked rows are persisted (memory, spilling to disk) for the two
+    writes, so the de-duplication and reference joins run once over the
+    extract instead of once per output; blocks lost with an executor are
+    recomputed from the plan. Returns both tables as read back, as one table
+    of checked rows again (clean rows with an empty ``issues`` list).
     """
     spark = checked.sparkSession
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     clean = checked.where(F.size("issues") == 0).drop("issues").withColumn(
         "month", F.trunc(F.to_date("server_time"), "month")
     )
     quarantined = checked.where(F.size("issues") > 0)
     curated_path, quarantine_path = os.path.join(root, "curated"), os.path.join(root, "quarantine")
-    clean.write.mode("overwrite").partitionBy("month").parquet(curated_path)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
+    try:
+        clean.write.mode("overwrite").partitionBy("month").parquet(curated_path)
+        quarantined.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
     no_issues = F.array().cast(checked.schema["issues"].dataType)
     curated = spark.read.schema(clean.schema).parquet(curated_path).drop("month")
     return curated.withColumn("issues", no_issues).unionByName(
