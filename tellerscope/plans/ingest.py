@@ -50,10 +50,11 @@ def write_ingested(checked: DataFrame, root: str) -> DataFrame:
     """Write clean rows to ``root/curated`` by month and the rest to ``root/quarantine``, replacing both.
 
     The checked rows are persisted (memory, spilling to disk) for the two
-    writes, so the de-duplication and reference joins run once over the
-    extract instead of once per output; blocks lost with an executor are
-    recomputed from the plan. Returns both tables as read back, as one table
-    of checked rows again (clean rows with an empty ``issues`` list).
+    writes, so the de-duplication and the lookups of accounts, machines and
+    sites run once over the extract instead of once per output; blocks lost
+    with an executor are recomputed from the plan. Returns both tables as read
+    back, as one table of checked rows again (clean rows with an empty
+    ``issues`` list).
     """
     spark = checked.sparkSession
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
