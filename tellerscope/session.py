@@ -53,8 +53,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting a scratch one if unset.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    is. Only a session without it (a laptop or a test) gets a fresh private
-    folder, so reliable checkpoints always have somewhere to go.
+    is. Only a local-mode session without it (a laptop or a test) gets a
+    fresh private folder; a cluster session without it is an error, because
+    a folder on one machine is not reachable from the executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -63,6 +64,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="tellerscope-checkpoint-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
