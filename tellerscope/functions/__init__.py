@@ -16,6 +16,7 @@ from tellerscope.functions.dates import (
     in_date_range,
     in_previous_month,
     month_start,
+    ntz_literal,
     parse_slash_date,
     previous_month_start,
     utc_day,
@@ -54,6 +55,7 @@ __all__ = [
     "in_date_range",
     "in_previous_month",
     "month_start",
+    "ntz_literal",
     "parse_export_day",
     "parse_signed_amount",
     "parse_slash_date",

@@ -12,6 +12,20 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A zone-less timestamp literal for ``value`` (a date means its midnight).
+
+    Built from its text, so it is the same wall-clock time in every session
+    time zone; a Python ``datetime`` literal would become a zoned timestamp
+    first and shift by the session's offset when cast. Constant folding turns
+    it into a plain literal, so comparisons with it still reach the Parquet
+    scan as pushed filters.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def month_start(day: dt.date) -> dt.date:
     """First day of ``day``'s month."""
     return day.replace(day=1)
@@ -29,18 +43,14 @@ def in_previous_month(c: str | Column, as_of: dt.date) -> Column:
     Bounds are literals, so the range reaches the Parquet scan as a pushed
     filter and row groups outside the month are skipped.
     """
-    lo = dt.datetime.combine(previous_month_start(as_of), dt.time())
-    hi = dt.datetime.combine(month_start(as_of), dt.time())
     col = _col(c)
-    return (col >= F.lit(lo).cast("timestamp_ntz")) & (col < F.lit(hi).cast("timestamp_ntz"))
+    return (col >= ntz_literal(previous_month_start(as_of))) & (col < ntz_literal(month_start(as_of)))
 
 
 def in_date_range(c: str | Column, start: dt.date, end: dt.date) -> Column:
     """Times whose date lies between ``start`` and ``end``, both inclusive."""
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
     col = _col(c)
-    return (col >= F.lit(lo).cast("timestamp_ntz")) & (col < F.lit(hi).cast("timestamp_ntz"))
+    return (col >= ntz_literal(start)) & (col < ntz_literal(end + dt.timedelta(days=1)))
 
 
 def utc_day(c: str | Column, source_tz: str = "UTC") -> Column:

@@ -25,6 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tellerscope.functions import ntz_literal
 from tellerscope.operators import once_per_tx
 from tellerscope.plans.reconciliation import machine_daily_cash
 from tellerscope.plans.review import clean_review_sheet
@@ -183,7 +184,7 @@ def machine_volume_forecast(
     first = as_of - dt.timedelta(days=7 * history_weeks - 1)
     daily = machine_daily_cash(
         transactions.where(
-            (F.col("server_time") < F.lit(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz"))
+            (F.col("server_time") < ntz_literal(as_of + dt.timedelta(days=1)))
         ),
         machines,
     ).select("machine_id", "day", "cash_in")
@@ -207,7 +208,7 @@ def machine_volume_forecast(
         "forecast_cash_in", F.coalesce(F.col("forecast_cash_in"), F.lit(0.0))
     )
 
-    cutoff = F.lit(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    cutoff = ntz_literal(as_of + dt.timedelta(days=1))
     last_collection = (
         cash_collections.where(F.col("time") < cutoff).groupBy("machine_id").agg(F.max("time").alias("last_collection"))
     )

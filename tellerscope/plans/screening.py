@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tellerscope.functions import (
     exclude_values,
     in_previous_month,
+    ntz_literal,
     previous_month_start,
     total_of,
     total_where,
@@ -50,9 +51,7 @@ def _day_after(as_of: dt.date) -> dt.datetime:
 
 
 def _ts(value: dt.datetime | dt.date):
-    if not isinstance(value, dt.datetime):
-        value = dt.datetime.combine(value, dt.time())
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 # ---------------------------------------------------------------- high volume

@@ -11,6 +11,7 @@ from tellerscope.functions import (
     exclude_keeping_nulls,
     exclude_values,
     format_report_date,
+    in_previous_month,
     mean_of,
     total_of,
     total_where,
@@ -75,3 +76,17 @@ def test_report_dates(spark):
     df = spark.createDataFrame([(dt.date(2021, 3, 5),)], "d date")
     row = df.select(format_report_date("d").alias("a"), format_report_date("d", "M/d/yyyy").alias("b")).first()
     assert (row["a"], row["b"]) == ("03/05/2021", "3/5/2021")
+
+
+def test_time_bounds_do_not_depend_on_the_session_time_zone(spark):
+    rows = [(dt.datetime(2021, 1, 31, 23, 59, 59),), (dt.datetime(2021, 2, 1),),
+            (dt.datetime(2021, 2, 28, 23, 59, 59),), (dt.datetime(2021, 3, 1),)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Chicago", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = sorted(r["t"] for r in df.where(in_previous_month("t", dt.date(2021, 3, 15))).collect())
+            assert got == [dt.datetime(2021, 2, 1), dt.datetime(2021, 2, 28, 23, 59, 59)], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

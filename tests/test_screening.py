@@ -23,3 +23,14 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, root, duck, job, sql):
     assert_same(job(spark, root), duck, sql)
+
+
+@pytest.mark.parametrize("zone", ["America/Chicago", "Asia/Tokyo"])
+def test_monthly_screens_do_not_depend_on_the_session_time_zone(spark, root, duck, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert_same(screening.high_volume_customers_job(spark, root), duck, screening.HIGH_VOLUME_CUSTOMERS_SQL)
+        assert_same(screening.shared_wallets_job(spark, root), duck, screening.SHARED_WALLETS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
