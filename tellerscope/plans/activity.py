@@ -25,6 +25,10 @@ UNUSUAL_DEVIATIONS = 3.0
 # completed buys reach this much cash.
 DORMANT_DAYS = 90
 REACTIVATION_CASH = 3_000
+# A new account's first week: its signup day and the six days after it, and
+# the completed-buy cash in that week from which the account is reported.
+NEW_ACCOUNT_DAYS = 7
+NEW_ACCOUNT_CASH = 5_000
 
 
 def distinct_wallets_per_account(transactions: DataFrame) -> DataFrame:
@@ -191,6 +195,41 @@ def dormant_reactivations(
     )
 
 
+def new_account_cash(
+    transactions: DataFrame,
+    accounts: DataFrame,
+    days: int = NEW_ACCOUNT_DAYS,
+    min_cash: int = NEW_ACCOUNT_CASH,
+) -> DataFrame:
+    """New accounts that move ``min_cash`` or more in completed buys within their first ``days`` days.
+
+    The first days are calendar days from the signup day on, signup day
+    included. Buys are summed per (account, day) with map-side partial
+    aggregation first, so only one row per active day of an account meets
+    the accounts table, and a hot account never reaches the join as raw rows.
+    Accounts missing from ``accounts`` have no signup and are not reported.
+    """
+    buys = _completed_buys(transactions, ["account_id", "server_time", "cash"])
+    per_day = buys.groupBy("account_id", F.to_date("server_time").alias("day")).agg(
+        F.count("*").alias("_buys"), F.sum("cash").alias("_cash"), F.min("server_time").alias("_first")
+    )
+    signups = accounts.select("account_id", "public_id", "created_time", F.to_date("created_time").alias("_signup"))
+    early = per_day.join(signups, "account_id").where(
+        (F.col("day") >= F.col("_signup")) & (F.col("day") < F.date_add(F.col("_signup"), days))
+    )
+    return (
+        early.groupBy("account_id", "public_id", "created_time")
+        .agg(
+            F.min("_first").alias("first_buy_time"),
+            F.count("*").alias("active_days"),
+            F.sum("_buys").alias("buys"),
+            total_of("_cash", MONEY).alias("cash"),
+        )
+        .where(F.col("cash") >= min_cash)
+        .select("account_id", "public_id", "created_time", "first_buy_time", "active_days", "buys", "cash")
+    )
+
+
 def wallet_linked_account_groups(transactions: DataFrame, excluded_wallets: Sequence[str] = ()) -> DataFrame:
     """Accounts linked through any chain of shared destination wallets.
 
@@ -249,6 +288,11 @@ def dormant_reactivations_job(spark: SparkSession, root: str) -> DataFrame:
     return dormant_reactivations(t.transactions, t.accounts)
 
 
+def new_account_cash_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return new_account_cash(t.transactions, t.accounts)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 DISTINCT_WALLETS_PER_ACCOUNT_SQL = """
@@ -335,3 +379,17 @@ SELECT account_id, public_id, day, coalesce(last_day, signup_day) AS previous_da
 FROM g
 WHERE day - coalesce(last_day, signup_day) >= 90 AND cash >= 3000
 """
+
+NEW_ACCOUNT_CASH_SQL = """
+WITH b AS (
+    SELECT DISTINCT tx_id, account_id, server_time, cash FROM atm_transactions WHERE tx_type = 0 AND status = 1
+)
+SELECT a.account_id, a.public_id, a.created_time, min(b.server_time) AS first_buy_time,
+       count(DISTINCT CAST(b.server_time AS DATE)) AS active_days, count(*) AS buys,
+       CAST(coalesce(sum(b.cash), 0) AS DECIMAL(28,2)) AS cash
+FROM b JOIN accounts a USING (account_id)
+WHERE CAST(b.server_time AS DATE) >= CAST(a.created_time AS DATE)
+  AND CAST(b.server_time AS DATE) < CAST(a.created_time AS DATE) + 7
+GROUP BY a.account_id, a.public_id, a.created_time
+HAVING coalesce(sum(b.cash), 0) >= 5000
+"""

@@ -15,10 +15,11 @@ from tests.compare import assert_same
         (activity.structuring_alerts_job, activity.STRUCTURING_ALERTS_SQL),
         (activity.weekly_velocity_job, activity.WEEKLY_VELOCITY_SQL),
         (activity.dormant_reactivations_job, activity.DORMANT_REACTIVATIONS_SQL),
+        (activity.new_account_cash_job, activity.NEW_ACCOUNT_CASH_SQL),
     ],
     ids=[
         "distinct_wallets_per_account", "trailing_cash_by_account", "structuring_alerts", "weekly_velocity",
-        "dormant_reactivations",
+        "dormant_reactivations", "new_account_cash",
     ],
 )
 def test_matches_reference_sql(spark, root, duck, job, sql):

@@ -287,3 +287,29 @@ def test_dormant_reactivation_counts_the_spell_from_the_last_buy_or_signup(spark
     assert (one["buys"], one["cash"], one["machines"], one["public_id"]) == (2, D("3000.00"), 2, "U1")
     three = got[3]
     assert (three["previous_day"], three["since"], three["idle_days"]) == (dt.date(2020, 1, 1), "signup", 152)
+
+
+def test_new_account_cash_counts_the_signup_day_and_six_more(spark):
+    signup = dt.datetime(2021, 2, 1, 15, 0)
+    t = tx(spark, [
+        # account 1: 5,000.00 over the signup day and day six; a re-sent copy counts once
+        {"tx_id": 1, "account_id": 1, "cash": D("2000.00"), "server_time": dt.datetime(2021, 2, 1, 16, 0)},
+        {"tx_id": 2, "account_id": 1, "cash": D("3000.00"), "server_time": dt.datetime(2021, 2, 7, 23, 59)},
+        {"tx_id": 2, "account_id": 1, "cash": D("3000.00"), "server_time": dt.datetime(2021, 2, 7, 23, 59)},
+        # account 2: the day-seven buy is outside the first week, the failed buy and the sell never count
+        {"tx_id": 3, "account_id": 2, "cash": D("4000.00"), "server_time": dt.datetime(2021, 2, 2)},
+        {"tx_id": 4, "account_id": 2, "cash": D("4000.00"), "server_time": dt.datetime(2021, 2, 8)},
+        {"tx_id": 5, "account_id": 2, "cash": D("4000.00"), "server_time": dt.datetime(2021, 2, 3), "status": 0},
+        {"tx_id": 6, "account_id": 2, "cash": D("4000.00"), "server_time": dt.datetime(2021, 2, 3), "tx_type": 1},
+        # account 3: earlier in the signup day than the signup time still counts; a null cash adds nothing
+        {"tx_id": 7, "account_id": 3, "cash": D("5000.00"), "server_time": dt.datetime(2021, 2, 1, 9, 0)},
+        {"tx_id": 8, "account_id": 3, "cash": None, "server_time": dt.datetime(2021, 2, 2)},
+        # account 4 has no account row
+        {"tx_id": 9, "account_id": 4, "cash": D("9000.00"), "server_time": dt.datetime(2021, 2, 2)},
+    ])
+    a = accounts(spark, [{"account_id": i, "created_time": signup} for i in (1, 2, 3)])
+    got = {r["account_id"]: r for r in activity.new_account_cash(t, a).collect()}
+    assert set(got) == {1, 3}
+    assert (got[1]["buys"], got[1]["active_days"], got[1]["cash"]) == (2, 2, D("5000.00"))
+    assert got[1]["first_buy_time"] == dt.datetime(2021, 2, 1, 16, 0) and got[1]["public_id"] == "U1"
+    assert (got[3]["buys"], got[3]["active_days"], got[3]["cash"]) == (2, 2, D("5000.00"))
