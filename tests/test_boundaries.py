@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal as D
 
-
 from tellerscope import schemas
 from tellerscope.plans import activity, case_file, identity, reconciliation, review, screening, volume
 
