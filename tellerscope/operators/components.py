@@ -1,12 +1,13 @@
 """Connected components of an undirected graph given as an edge table.
 
-Minimum-label propagation with pointer jumping: every node starts with the
-smallest id among itself and its neighbours; each round it takes the smallest
-label among its neighbours and then the label of its label, which halves the
-remaining distance. All steps are joins and map-side-combined minimum
-aggregates. Each round's labels are written with a reliable ``checkpoint()``
-to the session's checkpoint folder, so the lineage stays one round deep and a
-lost executor only costs the current round.
+Every round rewires the edges twice. First each node hands its larger
+neighbours to the smallest node it knows, then its smaller ones. A component
+so shrinks to a star around its smallest node, in a number of rounds that grows
+with the logarithm of its diameter; rounds go on until the edges stay the same.
+All steps are joins and map-side-combined minimum aggregates, and never more
+edges than before. Each round is written with a reliable ``checkpoint()`` to the
+session's checkpoint folder, so the lineage stays one round deep and a lost
+executor only costs the current round.
 """
 
 from __future__ import annotations
@@ -17,49 +18,31 @@ from pyspark.sql import functions as F
 from tellerscope.session import ensure_checkpoint_dir
 
 
-class NotConverged(RuntimeError):
-    """Labels still changed after the allowed number of rounds."""
+def _rewired(edges: DataFrame, upwards: bool) -> DataFrame:
+    """Link the larger (or smaller) neighbours of every node to the smallest node it knows."""
+    links = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if upwards else edges
+    lowest = links.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    moved = links.join(lowest, "a")
+    if upwards:
+        moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        moved = moved.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+    return moved.where("a != b").distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node that has an edge with the smallest node id of its component.
 
     Returns ``(node, component)``. Isolated nodes (no edge) are not listed.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    forward = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = forward.unionByName(forward.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = both.where(F.col("a") != F.col("b")).distinct().checkpoint()
-
-    labels = (
-        links.groupBy("a")
-        .agg(F.least(F.min("b"), F.min("a")).alias("component"))
-        .withColumnRenamed("a", "node")
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        neighbour_min = (
-            links.join(labels.select(F.col("node").alias("b"), F.col("component").alias("_n")), "b")
-            .groupBy("a")
-            .agg(F.min("_n").alias("_n"))
-            .withColumnRenamed("a", "node")
-        )
-        stepped = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("_n"), F.col("component"))).alias("component")
-        )
-        parents = stepped.select(F.col("node").alias("_p"), F.col("component").alias("_pc"))
-        jumped = (
-            stepped.join(parents, F.col("component") == F.col("_p"), "left")
-            .select("node", F.least(F.col("component"), F.coalesce(F.col("_pc"), F.col("component"))).alias("component"))
-            .checkpoint()
-        )
-        moved = (
-            jumped.join(labels.withColumnRenamed("component", "_old"), "node")
-            .where(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if moved == 0:
-            return labels
-    raise NotConverged(f"components still changing after {max_rounds} rounds")
+    links = edges.where(F.col(src) != F.col(dst)).select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        found = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if found == state:
+            break
+        state = found
+        links = _rewired(_rewired(links, upwards=True), upwards=False).checkpoint()
+    roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
