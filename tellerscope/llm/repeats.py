@@ -92,7 +92,7 @@ def _ship(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordBatch:
 
 
 def _extend(rows: pa.Table) -> pa.Table:
-    """Repeats around all anchors of one bucket: ``(ref, runs)`` with runs as triples of place, windows and check."""
+    """Runs of repeated windows around all anchors of one bucket: ``(ref, place, windows, check)``."""
     refs, seeds, places, sizes, checks, known = (
         np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
         for name, kind in zip(PACKED, (np.int64, np.uint32, np.uint32, np.uint32, np.uint32, np.int64))
@@ -109,10 +109,7 @@ def _extend(rows: pa.Table) -> pa.Table:
     again = _in_earlier(seeds[run].astype(np.uint64) << np.uint64(32) | checks, refs[run])
     run, within = run[again], within[again]
     found = np.concatenate([_repeated_runs(refs[run], places[run] + within, checks[again]), known.reshape(-1, 4)])
-    found = found[np.argsort(found[:, 0], kind="stable")]
-    first = np.flatnonzero(np.diff(found[:, 0], prepend=-1))
-    bounds = pa.array(3 * np.append(first, len(found)), pa.int32())
-    return pa.table([pa.array(found[first, 0]), pa.ListArray.from_arrays(bounds, pa.array(found[:, 1:].ravel()))], ["ref", "runs"])
+    return pa.table([pa.array(x) for x in found.T.copy()], ["ref", "place", "windows", "check"])
 
 
 def _cut(batch: pa.RecordBatch, length: int) -> tuple[pa.Array, pa.Array, pa.Array]:
@@ -120,8 +117,8 @@ def _cut(batch: pa.RecordBatch, length: int) -> tuple[pa.Array, pa.Array, pa.Arr
     words = split_words(batch.column("text"))
     hashes, _ = word_runs(words, length)
     runs = batch.column("_runs")
-    row = np.repeat(np.arange(batch.num_rows), np.diff(runs.offsets.to_numpy()) // 3)
-    places, sizes, checks = runs.flatten().to_numpy().reshape(-1, 3).T
+    row = np.repeat(np.arange(batch.num_rows), np.diff(runs.offsets.to_numpy()))
+    places, sizes, checks = (x.to_numpy() for x in runs.flatten().flatten())
     at = words.first[row] + places
     # Rows may share an id, so a run counts only where the text agrees.
     true = at < words.first[row + 1] - length + 1
@@ -173,11 +170,11 @@ def cut_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
             yield batch.set_column(place, "repeats", repeats).drop_columns(["_ref", "_runs"])
 
     packed = docs.select(own.alias("ref"), "text").mapInArrow(ship, "bucket long, " + ", ".join(f"{x} binary" for x in PACKED))
-    found = packed.groupBy("bucket").applyInArrow(_extend, "ref long, runs array<long>")
-    runs = found.groupBy(F.col("ref").alias("_ref")).agg(F.flatten(F.collect_list("runs")).alias("_runs"))
+    found = packed.groupBy("bucket").applyInArrow(_extend, "ref long, place long, windows long, check long")
+    runs = found.groupBy(F.col("ref").alias("_ref")).agg(F.collect_list(F.struct("place", "windows", "check")).alias("_runs"))
     named = docs.withColumn("repeats", F.lit(None).cast(f"struct<n_words:long,spans:{SPANS_TYPE},kept:string>"))
     joined = named.withColumn("_ref", own).join(runs, "_ref", "left")
-    return joined.withColumn("_runs", F.coalesce("_runs", F.array().cast("array<long>"))).mapInArrow(cut, named.schema)
+    return joined.withColumn("_runs", F.coalesce("_runs", F.array().cast("array<struct<place:long,windows:long,check:long>>"))).mapInArrow(cut, named.schema)
 
 
 def without_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
