@@ -6,7 +6,9 @@ partition is packed by best-fit decreasing. Dual feasible functions give a
 lower bound on the sequences any packing of a partition needs. A partition
 that meets its bound is certified and stays. The others hand the pieces of
 their unfilled sequences over; those are mixed, dealt anew over fewer
-partitions and packed again, for as long as that saves sequences.
+partitions and packed again, for as long as that saves sequences. Once it does
+not, and the bound for all pieces together is not met, certified partitions
+hand their unfilled sequences over as well.
 
 Rows: a null text is an empty document (the end id alone), repeated rows and
 repeated ids are documents of their own, extra columns are ignored, and an
@@ -128,13 +130,16 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
+def fewest_bins(lengths: np.ndarray, capacity: int, times: np.ndarray | None = None) -> int:
     """A number of bins that no packing can go below, the best of two families of dual feasible functions.
 
+    ``times`` says how often each length occurs (once if not given).
+
     One rounds lengths over ``capacity - k`` up to a whole bin and those under
     ``k`` down to nothing; the other rounds down to parts of a bin.
     """
-    counts = np.bincount(lengths, minlength=capacity + 1).astype(np.int64)
+    counts = np.zeros(capacity + 1, np.int64)
+    np.add.at(counts, lengths, 1 if times is None else times)
     size = np.arange(capacity + 1)
     number, total = np.cumsum(counts), np.cumsum(counts * size)
     small = np.arange(1, capacity // 2 + 1)
@@ -162,31 +167,30 @@ def _pack_parts(pieces: DataFrame, capacity: int, parts: int) -> DataFrame:
     return dealt.groupBy("part").applyInPandas(pack, PACKED_SCHEMA)
 
 
-def pack_pieces(pieces: DataFrame, sequence_length: int = 4096, part_rows: int = 50_000, max_exchanges: int = 6) -> DataFrame:
+def pack_pieces(pieces: DataFrame, sequence_length: int = 4096, part_rows: int = 50_000, max_exchanges: int = 8) -> DataFrame:
     """Give every piece a ``sequence_id`` and an ``offset`` in that sequence.
 
-    ``part_rows`` pieces are packed at a time. Exchanges end once every
-    partition meets its bound, or when one saves nothing.
+    ``part_rows`` pieces are packed at a time. Exchanges end once the bound for
+    all pieces is met, or when one with all partitions saves nothing.
     """
     ensure_checkpoint_dir(pieces.sparkSession)
     pieces = pieces.checkpoint()
-    packed = _pack_parts(pieces, sequence_length, max(1, -(-pieces.count() // part_rows))).withColumn("turn", F.lit(0)).checkpoint()
-    done = []
+    sizes = pieces.groupBy("length").count().toPandas()  # a row per length at most
+    least = fewest_bins(sizes["length"].to_numpy(np.int64), sequence_length, sizes["count"].to_numpy(np.int64))
+    packed = _pack_parts(pieces, sequence_length, max(1, -(-int(sizes["count"].sum()) // part_rows))).withColumn("turn", F.lit(0)).checkpoint()
+    unfilled, certified_too = F.col("filled") < sequence_length, False
     for turn in range(1, max_exchanges + 1):
-        loose = (F.col("bins") > F.col("bound")) & (F.col("filled") < sequence_length)
-        released = packed.where(loose)
-        rows, before, parts = released.agg(
-            F.count("*"), F.sum((F.col("offset") == 0).cast("long")), F.approx_count_distinct("part")
-        ).first()
-        if not rows or parts < 2:
+        if packed.where("offset = 0").count() <= least:
             break
-        again = _pack_parts(released, sequence_length, -(-rows // part_rows)).withColumn("turn", F.lit(turn)).checkpoint()
-        if again.where("offset = 0").count() >= before:
+        loose = unfilled if certified_too else unfilled & (F.col("bins") > F.col("bound"))
+        rows, before = packed.where(loose).agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
+        again = _pack_parts(packed.where(loose), sequence_length, max(1, -(-rows // part_rows))).withColumn("turn", F.lit(turn)).checkpoint()
+        if again.where("offset = 0").count() < before:
+            packed = packed.where(~loose).unionByName(again)
+        elif certified_too:
             break
-        done.append(packed.where(~loose))
-        packed = again
-    for kept in done:
-        packed = packed.unionByName(kept)
+        else:
+            certified_too = True
     number = F.shiftleft(F.col("turn").cast("long"), 58) + F.shiftleft(F.col("part"), 24) + F.col("bin")
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", number.alias("sequence_id"), "offset")
 
