@@ -35,7 +35,7 @@ from tellerscope.session import ensure_checkpoint_dir
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_SCHEMA = PIECE_SCHEMA + ", part long, bin long, offset long, filled long, bins long, bound long"
-WORDS_KEPT = 400_000
+WORDS_KEPT = 300_000
 
 
 class WordIds:

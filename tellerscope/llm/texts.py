@@ -71,7 +71,7 @@ class Words:
         return self.data[self.starts[k]:self.ends[k]].tobytes().decode()
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 8 << 20, max_rows: int = 1 << 30):
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20, max_rows: int = 1 << 30):
     """Cut Arrow batches so that the texts of a slice hold about ``max_bytes``; a longer text is a slice alone."""
     for batch in batches:
         lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
