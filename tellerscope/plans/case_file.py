@@ -20,7 +20,7 @@ from tellerscope.operators import once_per_tx, resolve_location
 from tellerscope.operators.locations import machine_site_usage
 from tellerscope.plans.identity import enriched_accounts
 from tellerscope.session import output_folder
-from tellerscope.sources import Tables
+from tellerscope.sources import Tables, publish
 
 MONEY = "decimal(28,2)"
 TRAILING_DAYS = 31
@@ -277,9 +277,7 @@ def write_case_files(tables: dict[str, DataFrame], root: str) -> dict[str, DataF
     outputs["unmatched_requests"] = unmatched_requests(tables["requests"])
     written = {"requests": tables["requests"]}
     for name, df in outputs.items():
-        path = os.path.join(root, name)
-        df.sortWithinPartitions("case_id").write.mode("overwrite").parquet(path)
-        written[name] = df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+        written[name] = publish(df.sortWithinPartitions("case_id"), os.path.join(root, name))
     return written
 
 
@@ -295,8 +293,10 @@ def load_case_requests_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def case_identities_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the case file's identity table and return it as written."""
     t = Tables(spark, root)
-    return case_identities(_requests(t), t.accounts, t.account_details, t.account_phones)
+    identities = case_identities(_requests(t), t.accounts, t.account_details, t.account_phones)
+    return publish(identities, os.path.join(output_folder(spark, "case_files", root), "identities"))
 
 
 def case_signup_locations_job(spark: SparkSession, root: str) -> DataFrame:

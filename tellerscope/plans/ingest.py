@@ -9,15 +9,12 @@ list of failed checks. No value is altered.
 
 from __future__ import annotations
 
-import os
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerscope.operators import once_per_tx
 from tellerscope.session import output_folder
-from tellerscope.sources import Tables
+from tellerscope.sources import Tables, publish
 
 KNOWN_TYPES = (0, 1, 2)
 
@@ -47,32 +44,15 @@ def ingest_transactions(
 
 
 def write_ingested(checked: DataFrame, root: str) -> DataFrame:
-    """Write clean rows to ``root/curated`` by month and the rest to ``root/quarantine``, replacing both.
+    """Write clean and quarantined rows apart, both by month, in one pass over the extract.
 
-    The checked rows are persisted (memory, spilling to disk) for the two
-    writes, so the de-duplication and the lookups of accounts, machines and
-    sites run once over the extract instead of once per output; blocks lost
-    with an executor are recomputed from the plan. Returns both tables as read
-    back, as one table of checked rows again (clean rows with an empty
-    ``issues`` list).
+    Returns the checked rows as read back.
     """
-    spark = checked.sparkSession
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    clean = checked.where(F.size("issues") == 0).drop("issues").withColumn(
-        "month", F.trunc(F.to_date("server_time"), "month")
-    )
-    quarantined = checked.where(F.size("issues") > 0)
-    curated_path, quarantine_path = os.path.join(root, "curated"), os.path.join(root, "quarantine")
-    try:
-        clean.write.mode("overwrite").partitionBy("month").parquet(curated_path)
-        quarantined.write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
-    no_issues = F.array().cast(checked.schema["issues"].dataType)
-    curated = spark.read.schema(clean.schema).parquet(curated_path).drop("month")
-    return curated.withColumn("issues", no_issues).unionByName(
-        spark.read.schema(quarantined.schema).parquet(quarantine_path)
-    )
+    placed = checked.withColumns({
+        "quality": F.when(F.size("issues") == 0, F.lit("curated")).otherwise(F.lit("quarantine")),
+        "month": F.trunc(F.to_date("server_time"), "month"),
+    })
+    return publish(placed, root, by=["quality", "month"]).select(*checked.columns)
 
 
 def ingest_transactions_job(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ from tellerscope.functions import (
 )
 from tellerscope.operators import best_site, once_per_tx
 from tellerscope.session import output_folder
-from tellerscope.sources import Tables
+from tellerscope.sources import Tables, publish, write_by_key
 
 PARTNER_GROUP = 15
 RECENT_LIMIT = 5000
@@ -70,7 +70,7 @@ def recent_group_collections(
     machines: DataFrame,
     machine_groups: DataFrame,
     group_id: int = PARTNER_GROUP,
-    recent_limit: int | None = RECENT_LIMIT,
+    recent_limit: int | None = None,
 ) -> DataFrame:
     """The newest ``recent_limit`` positive collections of the group (all when None).
 
@@ -161,7 +161,7 @@ def reconcile_deposits(
     machine_groups: DataFrame,
     settle_dates: Sequence[dt.date],
     group_id: int = PARTNER_GROUP,
-    recent_limit: int | None = RECENT_LIMIT,
+    recent_limit: int | None = None,
 ) -> DataFrame:
     """Cleaned deposit lines of ``settle_dates`` matched to the group's recent collections."""
     deposits = clean_bank_deposits(bank_deposits).where(F.col("settle_date").isin(list(settle_dates)))
@@ -169,18 +169,12 @@ def reconcile_deposits(
     return match_deposits(deposits, collections)
 
 
-def write_reconciliation(matched: DataFrame, root: str) -> DataFrame:
-    """One output per settle date; only the dates present are replaced, empty dates write nothing.
+def write_reconciliation(matched: DataFrame, root: str, settle_dates: Sequence[dt.date] | None = None) -> DataFrame:
+    """One output per settle date, replacing those of ``settle_dates`` (if not given, those with lines).
 
     Returns every settle date's output under ``root`` as read back.
     """
-    (
-        matched.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("settle_date")
-        .parquet(root)
-    )
-    return matched.sparkSession.read.schema(matched.schema).parquet(root).select(*matched.columns)
+    return write_by_key(matched, root, ["settle_date"], settle_dates)
 
 
 def deposit_match_counts(
@@ -332,11 +326,14 @@ def machine_best_address(machines: DataFrame, transactions: DataFrame, sites: Da
 
 def recent_group_collections_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return recent_group_collections(t.cash_collections, t.machines, t.machine_groups)
+    return recent_group_collections(t.cash_collections, t.machines, t.machine_groups, recent_limit=RECENT_LIMIT)
 
 
 def clean_bank_deposits_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_bank_deposits(Tables(spark, root).bank_deposits)
+    """Write the lines left out, each with its reason, and return those kept."""
+    deposits = Tables(spark, root).bank_deposits
+    publish(dropped_bank_deposits(deposits), output_folder(spark, "bank_deposit_quarantine", root))
+    return clean_bank_deposits(deposits)
 
 
 def dropped_bank_deposits_job(spark: SparkSession, root: str) -> DataFrame:
@@ -346,8 +343,8 @@ def dropped_bank_deposits_job(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_deposits_job(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile the default settle dates, write one output per date, and return those dates as written."""
     t = Tables(spark, root)
-    matched = reconcile_deposits(t.bank_deposits, t.cash_collections, t.machines, t.machine_groups, DEFAULT_SETTLE_DATES)
-    written = write_reconciliation(matched, output_folder(spark, "reconcile_deposits", root))
+    matched = reconcile_deposits(t.bank_deposits, t.cash_collections, t.machines, t.machine_groups, DEFAULT_SETTLE_DATES, recent_limit=RECENT_LIMIT)
+    written = write_reconciliation(matched, output_folder(spark, "reconcile_deposits", root), DEFAULT_SETTLE_DATES)
     return written.where(F.col("settle_date").isin(list(DEFAULT_SETTLE_DATES)))
 
 

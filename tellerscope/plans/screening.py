@@ -34,8 +34,8 @@ from tellerscope.functions import (
 )
 from tellerscope.operators import burst_ids, keep_large_groups, neighbour_gaps, once_per_tx
 from tellerscope.plans.identity import chosen_details
-from tellerscope.session import output_folder
-from tellerscope.sources import Tables
+from tellerscope.session import ensure_checkpoint_dir, output_folder
+from tellerscope.sources import Tables, publish
 
 # The month whose screens the registered jobs produce: the data ends in March
 # 2021, so these are the screens of February 2021.
@@ -384,19 +384,16 @@ def tag_screens(screens: dict[str, DataFrame]) -> DataFrame:
 def write_monthly_reports(screens: dict[str, DataFrame], root: str, as_of: dt.date) -> dict[str, DataFrame]:
     """Write the month's three reports in one job, replacing an earlier run of that month.
 
-    The reports are written together as one table partitioned by ``as_of``
-    with a ``screen`` column, under dynamic partition overwrite: the month's
-    folder is swapped in at job commit, so a failed run leaves the previous
-    reports whole and never a mix of old and new. Returns each screen's rows
-    of that month as read back.
+    They are one table by ``as_of`` with a ``screen`` column, so there is never a
+    mix of old and new reports. Returns each screen's rows of that month as read
+    back.
     """
     wide = None
     for name, df in screens.items():
         part = df.withColumn("screen", F.lit(name))
         wide = part if wide is None else wide.unionByName(part, allowMissingColumns=True)
     wide = wide.withColumn("as_of", F.lit(as_of))
-    wide.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(root)
-    back = wide.sparkSession.read.schema(wide.schema).parquet(root).where(F.col("as_of") == F.lit(as_of))
+    back = publish(wide, root, keys=["as_of"], values=[as_of]).where(F.col("as_of") == F.lit(as_of))
     return {name: back.where(F.col("screen") == name).select(*df.columns) for name, df in screens.items()}
 
 
@@ -405,12 +402,14 @@ def write_screen_report(report: DataFrame, root: str, as_of: dt.date, by: Sequen
 
     With ``by``, the month's folder holds one output folder per value (the
     high-volume screen writes one per band) and a value without rows writes
-    nothing. The month's folder is replaced as a whole, so an output that a
-    rerun no longer produces does not linger. Returns the month's report as
-    read back.
+    nothing. The report is computed in full, to a checkpoint, before the month's
+    folder is replaced as a whole, so a run that fails on its data leaves the
+    earlier report, and an output that a rerun no longer produces does not
+    linger. Returns the month's report as read back.
     """
+    ensure_checkpoint_dir(report.sparkSession)
     path = os.path.join(root, f"as_of={as_of.isoformat()}")
-    writer = report.write.mode("overwrite")
+    writer = report.checkpoint().write.mode("overwrite")
     if by:
         writer = writer.partitionBy(*by)
     writer.parquet(path)

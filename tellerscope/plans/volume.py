@@ -21,7 +21,7 @@ from tellerscope.functions import exclude_keeping_nulls, in_date_range, parse_ex
 from tellerscope.operators import forward_fill, once_per_tx, resample_daily
 from tellerscope.schemas import CRYPTO
 from tellerscope.session import output_folder
-from tellerscope.sources import Tables, read_back, replace_feed
+from tellerscope.sources import Tables, replace_feed
 
 DEFAULT_AS_OF = dt.date(2021, 3, 31)
 DEFAULT_START = dt.date(2021, 1, 1)
@@ -123,11 +123,7 @@ def volume_comparison(internal: DataFrame, competitors: DataFrame) -> DataFrame:
 
 def refresh_competitor_feeds(comparison: DataFrame, root: str) -> DataFrame:
     """Rewrite each competitor's feed folder and return all feeds as read back."""
-    replace_feed(comparison, root, "source")
-    back = read_back(comparison.sparkSession, root)
-    return back.select(
-        F.col("source").cast("string").alias("source"), "day", "internal_amount", "competitor_amount"
-    )
+    return replace_feed(comparison, root, "source")
 
 
 def market_share_daily(internal: DataFrame, competitors: DataFrame) -> DataFrame:

@@ -83,9 +83,9 @@ def output_folder(spark: SparkSession, report: str, source_root: str) -> str:
 
     The folder lies next to the checkpoints and is named for the report and
     the source folder, so a rerun over the same tables replaces its earlier
-    output, while runs over other tables never mix with it (outputs replaced
-    by key, such as one folder per settle date, only replace the keys a run
-    writes).
+    output, while runs over other tables never mix with it. A relative path
+    means the same folder wherever the job starts; a URI is taken as it is.
     """
-    digest = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:16]
+    source = source_root.rstrip("/") if ":/" in source_root else os.path.abspath(source_root)
+    digest = hashlib.sha1(source.encode()).hexdigest()[:16]
     return os.path.join(scratch_root(spark), report, digest)

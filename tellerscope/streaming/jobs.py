@@ -1,18 +1,18 @@
 """Runnable streaming jobs over the raw tables under a folder.
 
-Each job streams its table from ``root`` in arrival order into a fresh work
-folder under the session's checkpoint folder, processes everything available
-and returns the final report table.
+Each job streams its table from ``root`` in arrival order into its own work
+folder under the session's checkpoint folder, processes everything that has
+arrived and returns the final report table. The folder is the same at every
+call, so a job that was stopped, or is called again, goes on where it left off.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerscope.session import scratch_root
+from tellerscope.session import output_folder
 from tellerscope.sources import read_table
 from tellerscope.streaming.reports import (
     curated_transactions,
@@ -28,25 +28,21 @@ from tellerscope.streaming.reports import (
 from tellerscope.streaming.store import stream_table
 
 
-def _work_dir(spark: SparkSession, name: str) -> str:
-    return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex}")
-
-
 def incremental_transaction_load_job(spark: SparkSession, root: str) -> DataFrame:
-    work = _work_dir(spark, "curated-transactions")
+    work = output_folder(spark, "curated-transactions", root)
     store = run_transaction_reports(stream_table(spark, root, "atm_transactions"), work, [])
     return curated_transactions(spark, store)
 
 
 def daily_volume_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    work = _work_dir(spark, "daily-volume")
+    work = output_folder(spark, "daily-volume", root)
     out = os.path.join(work, "daily")
     run_transaction_reports(stream_table(spark, root, "atm_transactions"), work, [daily_volume_report(out)])
     return read_daily_volume(spark, out)
 
 
 def shared_wallet_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    work = _work_dir(spark, "shared-wallets")
+    work = output_folder(spark, "shared-wallets", root)
     out, alerts = os.path.join(work, "shared"), os.path.join(work, "alerts")
     report = shared_wallet_report(out, alerts, lambda s: read_table(s, root, "accounts"))
     run_transaction_reports(stream_table(spark, root, "atm_transactions"), work, [report])
@@ -54,7 +50,7 @@ def shared_wallet_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def machine_cash_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    work = _work_dir(spark, "machine-cash")
+    work = output_folder(spark, "machine-cash", root)
     out = os.path.join(work, "daily")
     report = machine_cash_report(out, lambda s: read_table(s, root, "machines"))
     run_transaction_reports(stream_table(spark, root, "atm_transactions"), work, [report])
@@ -62,7 +58,7 @@ def machine_cash_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stacking_alert_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    work = _work_dir(spark, "stacking-alerts")
+    work = output_folder(spark, "stacking-alerts", root)
     out = run_stacking_alerts(stream_table(spark, root, "accounts"), lambda s: read_table(s, root, "machines"), work)
     return read_bursts(spark, out)
 

@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 import pytest
@@ -114,3 +115,11 @@ def test_top_wallets(spark, root, duck):
         "GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 100").fetchall()
     got = [tuple(r) for r in approx.approx_top_wallets_job(spark, root).collect()]
     assert sorted(got) == sorted(exact)
+
+
+def test_components_of_a_chain_with_its_lowest_ids_at_both_ends(spark):
+    inner = list(range(2, 400))
+    random.Random(1).shuffle(inner)
+    chain = [0, *inner, 1]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    assert {r["component"] for r in connected_components(edges).collect()} == {0}

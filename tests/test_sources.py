@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tellerscope import schemas
 from tellerscope.plans import reconciliation, screening
+from tellerscope.session import output_folder
 from tellerscope.sources import (
     Tables,
     case_requests_from_ids,
@@ -184,3 +185,36 @@ def test_high_volume_report_has_one_output_per_band_and_rerun_replaces_it(spark,
     back = screening.write_screen_report(report.where(F.col("band_floor") == lowest), out, as_of, by=["band_floor"])
     assert {n for n in os.listdir(month) if n.startswith("band_floor=")} == {f"band_floor={lowest}"}
     assert {r["band_floor"] for r in back.collect()} == {lowest}
+
+
+def test_a_rerun_without_rows_leaves_none(spark, tmp_path):
+    rows = spark.createDataFrame([("007", 1), ("x", 2)], "source string, n int")
+    keyed, feeds = str(tmp_path / "keyed"), str(tmp_path / "feeds")
+    write_by_key(rows, keyed, ["source"])
+    back = write_by_key(rows.where("false"), keyed, ["source"], ["x"])
+    assert [tuple(r) for r in back.collect()] == [("007", 1)]
+    replace_feed(rows, feeds, "source")
+    assert [tuple(r) for r in replace_feed(rows.where("n = 1"), feeds, "source").collect()] == [("007", 1)]
+    assert replace_feed(rows.where("false"), feeds, "source").count() == 0
+
+
+def test_monthly_reports_rerun_without_hits(spark, root, tmp_path):
+    as_of, out = screening.DEFAULT_AS_OF, str(tmp_path / "screens")
+    screens = screening.monthly_screens(Tables(spark, root), as_of)
+    assert screening.tag_screens(screening.write_monthly_reports(screens, out, as_of)).count() > 0
+    none = {name: df.where("false") for name, df in screens.items()}
+    assert screening.tag_screens(screening.write_monthly_reports(none, out, as_of)).count() == 0
+
+
+def test_a_failed_rerun_keeps_the_report(spark, tmp_path):
+    rows, out = spark.createDataFrame([(1,), (2,)], "n int"), str(tmp_path)
+    write_report({"t": rows}, out)
+    with pytest.raises(Exception, match="made to fail"):
+        write_report({"t": rows.select(F.when(F.col("n") == 2, F.raise_error(F.lit("made to fail"))).otherwise(F.col("n")).cast("int").alias("n"))}, out)
+    assert sorted(r["n"] for r in read_back(spark, os.path.join(out, "t")).collect()) == [1, 2]
+
+
+def test_output_folder_of_a_uri_does_not_depend_on_the_working_directory(spark, tmp_path, monkeypatch):
+    before = output_folder(spark, "r", "hdfs://store/raw")
+    monkeypatch.chdir(tmp_path)
+    assert output_folder(spark, "r", "hdfs://store/raw") == before

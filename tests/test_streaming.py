@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tellerscope.plans import reconciliation, screening
+from tellerscope.session import output_folder
 from tellerscope.streaming import jobs
 from tellerscope.streaming.reports import (
     curated_transactions,
@@ -28,6 +29,18 @@ def test_stream_equals_batch(spark, root, duck, job, sql):
     assert_same(job(spark, root), duck, sql)
 
 
+def test_a_job_called_again_goes_on_with_its_store(spark, root_small):
+    """The second call finds nothing new: no second store, and no second alert."""
+    jobs.shared_wallet_stream_job(spark, root_small)
+    work = output_folder(spark, "shared-wallets", root_small)
+    stored = sorted(x for _, _, names in os.walk(work) for x in names if x.endswith(".parquet"))
+    alerts = spark.read.parquet(os.path.join(work, "alerts")).count()
+    first = jobs.shared_wallet_stream_job(spark, root_small).count()
+    assert sorted(x for _, _, names in os.walk(work) for x in names if x.endswith(".parquet")) == stored
+    assert spark.read.parquet(os.path.join(work, "alerts")).count() == alerts > 0
+    assert first > 0
+
+
 def _write_arrivals(source_root, target_root, parts, first, last):
     """Write pieces ``first``..``last - 1`` of the transaction table, cut into ``parts`` in arrival order."""
     table = pq.read_table(os.path.join(source_root, "atm_transactions.parquet"))
