@@ -72,15 +72,21 @@ class KeyedStore:
         fresh = batch.distinct()
         stored = self.read(batch.sparkSession)
         if stored is not None:
-            touched = batch.select(self.partition).distinct()
-            seen = stored.join(touched, self.partition, "left_semi").select(self.key)
+            seen = self._partitions(stored, batch).select(self.key)
             fresh = fresh.join(seen, self.key, "left_anti")
         fresh.write.mode("append").partitionBy(self.partition).parquet(self.path)
 
     def rows_in(self, spark: SparkSession, touched: DataFrame) -> DataFrame:
         """Stored rows of the partitions listed in ``touched``."""
-        stored = self.read(spark)
-        return stored.join(touched, self.partition, "left_semi")
+        return self._partitions(self.read(spark), touched)
+
+    def _partitions(self, stored: DataFrame, touched: DataFrame) -> DataFrame:
+        """Stored rows of the partitions that ``touched`` has, named in the scan's partition filter.
+
+        A batch touches few partitions (months, or fixed buckets), so their values are collected.
+        """
+        values = [row[0] for row in touched.select(self.partition).distinct().collect()]
+        return stored.where(F.col(self.partition).isin(values))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:

@@ -12,7 +12,7 @@ from tellerscope.streaming.reports import (
     read_daily_volume,
     run_transaction_reports,
 )
-from tellerscope.streaming.store import stream_table
+from tellerscope.streaming.store import KeyedStore, stream_table
 from tests.compare import assert_same
 
 CASES = [
@@ -68,3 +68,13 @@ def test_batches_and_restart_do_not_change_the_result(spark, root, duck, tmp_pat
     assert_same(curated_transactions(spark, store), duck, jobs.INCREMENTAL_TRANSACTION_LOAD_SQL)
     run()
     assert_same(read_daily_volume(spark, out), duck, jobs.DAILY_VOLUME_STREAM_SQL)
+
+
+def test_only_touched_months_are_read(spark, tmp_path):
+    store = KeyedStore(str(tmp_path / "store"), "id", "month")
+    rows = spark.sql("SELECT id, add_months(DATE'2021-01-01', CAST(id AS INT)) AS month FROM range(4)")
+    store.add(rows)
+    found = store.rows_in(spark, rows.where("id = 2").select("month"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "2021-03-01" in plan.split("PartitionFilters:")[1].split("]")[0] or "18687" in plan.split("PartitionFilters:")[1].split("]")[0]
+    assert [r["id"] for r in found.collect()] == [2]
