@@ -133,6 +133,13 @@ CASE_REQUESTS = _struct(
     ("requested_time", TS),
 )
 
+SAR_FILINGS = _struct(
+    ("filing_id", T.LongType()),
+    ("case_id", T.LongType()),
+    ("filed_time", TS),
+    ("outcome", T.StringType()),
+)
+
 # Table name on disk -> declared schema.
 TABLES: dict[str, T.StructType] = {
     "atm_transactions": TRANSACTIONS,
@@ -147,6 +154,7 @@ TABLES: dict[str, T.StructType] = {
     "competitor_exports": COMPETITOR_EXPORTS,
     "review_log": REVIEW_LOG,
     "case_requests": CASE_REQUESTS,
+    "sar_filings": SAR_FILINGS,
 }
 
 

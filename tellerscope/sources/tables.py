@@ -119,3 +119,7 @@ class Tables:
     @cached_property
     def case_requests(self) -> DataFrame:
         return self._read("case_requests")
+
+    @cached_property
+    def sar_filings(self) -> DataFrame:
+        return self._read("sar_filings")

@@ -12,7 +12,7 @@ from tellerscope.session import build_session
 TABLE_NAMES = (
     "atm_transactions", "accounts", "account_details", "account_phones", "machines", "sites",
     "machine_groups", "cash_collections", "bank_deposits", "competitor_exports", "review_log",
-    "case_requests",
+    "case_requests", "sar_filings",
 )
 
 
