@@ -22,6 +22,7 @@ number repeated messages first.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,10 +51,12 @@ def _plain_role(role: Column) -> Column:
     return plain_text(F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%")))
 
 
-def _ancestors(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Links of every message to its ancestor 1, 2, 4 ... steps up, and each message's way to its root.
+def _ancestors(messages: DataFrame) -> list[DataFrame]:
+    """Links of every message to its ancestor 1, 2, 4 ... steps up, one table per distance.
 
-    A link is ``(tree, node, up, steps, total)``: ``total`` sums the scores below ``up``.
+    A link is ``(tree, node, up, steps, total)``: ``total`` sums the scores below
+    ``up``. A link without ``up`` has reached past the root; its message is not
+    in the tables of longer distances.
     """
     known = messages.select(F.col("tree").alias("_t"), F.col("node").alias("_n"))
     links = messages.join(known, F.col("tree").eqNullSafe(F.col("_t")) & (F.col("parent") == F.col("_n")), "left").select(
@@ -61,34 +64,39 @@ def _ancestors(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     ).checkpoint()
     levels, count = [links], links.count()
     for _ in range(math.ceil(math.log2(count + 1)) + 1):
-        if links.where("up is not null").isEmpty():
+        climbing = levels[-1].where("up is not null")
+        if climbing.isEmpty():
             break
-        above = links.select(*[F.col(x).alias(f"_{x}") for x in links.columns])
-        links = links.join(above, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("up") == F.col("_node")), "left").select(
-            "tree", "node", F.col("_up").alias("up"), (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"),
-            (F.col("total") + F.coalesce("_total", F.lit(0))).alias("total"),
-        ).checkpoint()
-        levels.append(links)
-    return levels[:-1], links.where("up is null")
+        above = reduce(DataFrame.union, [*_arrived(levels), climbing]).select(*[F.col(x).alias(f"_{x}") for x in links.columns])
+        levels.append(climbing.join(above, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("up") == F.col("_node"))).select(
+            "tree", "node", F.col("_up").alias("up"), (F.col("steps") + F.col("_steps")).alias("steps"), (F.col("total") + F.col("_total")).alias("total"),
+        ).checkpoint())
+    return levels
+
+
+def _arrived(levels: list[DataFrame]) -> list[DataFrame]:
+    """Each message's whole way to its root, by the distance at which it was found."""
+    return [links.where("up is null") for links in levels]
 
 
 def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """``(tree, branch, score, node, place)``: messages of the best ``branches`` branches of every tree.
 
     ``branch`` ranks from 1 (ties: the lower leaf id), ``place`` counts from 0 at the root.
+    From each chosen leaf the longest jumps come first, so every message of a path is met once.
     """
     ensure_checkpoint_dir(messages.sparkSession)
-    levels, ways = _ancestors(messages)
+    levels = _ancestors(messages)
+    ways = reduce(DataFrame.union, _arrived(levels))
     inner = messages.where("parent is not null").select(F.col("tree").alias("_t"), F.col("parent").alias("_p")).distinct()
     leaves = ways.join(inner, F.col("tree").eqNullSafe(F.col("_t")) & (F.col("node") == F.col("_p")), "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), "node"))
     best = leaves.withColumn("branch", rank).where(F.col("branch") <= branches)
-    path = best.select("tree", "branch", F.col("total").alias("score"), "node", (F.col("steps") - 1).alias("place"))
-    for k, links in enumerate(levels):
-        up = links.where("up is not null").select(F.col("tree").alias("_t"), F.col("node").alias("_n"), "up")
-        both = F.array(F.struct("node", "place"), F.struct(F.col("up").alias("node"), (F.col("place") - (1 << k)).alias("place")))
-        met = path.join(up, F.col("tree").eqNullSafe(F.col("_t")) & (F.col("node") == F.col("_n")), "left")
-        path = met.select("tree", "branch", "score", F.inline(F.when(F.col("up").isNull(), F.slice(both, 1, 1)).otherwise(both)))
+    path = best.select("tree", "branch", F.col("total").alias("score"), "node", (F.col("steps") - 1).alias("place")).checkpoint()
+    for k in reversed(range(len(levels))):
+        up = levels[k].where("up is not null").select(F.col("tree").alias("_t"), F.col("node").alias("_n"), "up")
+        met = path.where(F.col("place") >= 1 << k).join(up, F.col("tree").eqNullSafe(F.col("_t")) & (F.col("node") == F.col("_n")))
+        path = path.union(met.select("tree", "branch", "score", F.col("up").alias("node"), (F.col("place") - (1 << k)).alias("place")).checkpoint())
     return path
 
 
