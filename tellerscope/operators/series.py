@@ -59,15 +59,18 @@ def resample_daily(
 ) -> DataFrame:
     """Sum ``amount`` per key and day, with a zero row for each missing day.
 
-    Each key's series runs from its first to its last day. The day grid is
-    built per key with ``sequence`` over the key's own bounds, so its size is
-    bounded by the calendar, not by the data.
+    Each key's series runs from its first to its last day; rows without a day
+    are left out. The input is read once: every day with a sum also writes the
+    zero rows up to the next one, found with a window over one row per key and
+    day, whose size is bounded by the calendar, not by the data.
     """
     keys = list(keys)
-    daily = df.groupBy(*keys, day).agg(F.sum(amount).alias("_sum"))
-    bounds = daily.groupBy(*keys).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
-    grid = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias(day))
+    daily = df.where(F.col(day).isNotNull()).groupBy(*keys, F.col(day).alias("_from")).agg(F.sum(amount).alias("_sum"))
+    following = F.lead("_from").over(Window.partitionBy(*keys).orderBy("_from"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("_from"))
     fill = zero if zero is not None else F.lit(0)
-    return grid.join(daily, on=[*keys, day], how="left").select(
-        *keys, day, F.coalesce(F.col("_sum"), fill).alias(out)
+    return (
+        daily.withColumn("_to", last)
+        .select(*keys, "_from", "_sum", F.explode(F.sequence("_from", "_to", F.expr("INTERVAL 1 DAY"))).alias(day))
+        .select(*keys, day, F.coalesce(F.when(F.col(day) == F.col("_from"), F.col("_sum")), fill).alias(out))
     )

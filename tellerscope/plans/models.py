@@ -2,7 +2,8 @@
 
 * **Rejection risk**: accounts reviewed on the monthly sheet are labelled
   rejected or not; a logistic regression (Spark ML) learns from per-account
-  transaction behaviour and scores every account, reviewed or not.
+  transaction behaviour before the first review and scores every account,
+  reviewed or not.
 * **Volume anomalies**: each daily series (the operator's and every
   competitor's) is compared with its own trailing four weeks; days far from
   that normal pattern are flagged.
@@ -48,8 +49,29 @@ FEATURES = (
 # ---------------------------------------------------------------- rejection risk
 
 
+def before_first_review(transactions: DataFrame, accounts: DataFrame, review_log: DataFrame) -> DataFrame:
+    """Transactions made before the day of their account's first review; all of those of unreviewed accounts."""
+    first = (
+        clean_review_sheet(review_log)
+        .groupBy(F.col("public_id_clean").alias("public_id"))
+        .agg(F.min("review_date").cast("timestamp_ntz").alias("_reviewed"))
+        .join(accounts.select("public_id", "account_id"), "public_id")
+        .groupBy("account_id")
+        .agg(F.min("_reviewed").alias("_reviewed"))
+    )
+    return (
+        transactions.join(first, "account_id", "left")
+        .where(F.col("_reviewed").isNull() | (F.col("server_time") < F.col("_reviewed")))
+        .drop("_reviewed")
+    )
+
+
 def account_features(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Per-account transaction behaviour; accounts without transactions get zeros."""
+    """Per-account transaction behaviour; accounts without transactions get zeros.
+
+    Wallets, machines and active days are approximate counts, so each task
+    sums its rows before the shuffle.
+    """
     kind = F.col("tx_type")
     per_account = (
         once_per_tx(transactions.select("tx_id", "account_id", "tx_type", "cash", "wallet", "machine_id", "server_time"))
@@ -62,9 +84,9 @@ def account_features(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
             F.avg((kind == 0).cast("double")).alias("buy_share"),
             F.avg((kind == 1).cast("double")).alias("sell_share"),
             F.avg((kind == 2).cast("double")).alias("withdraw_share"),
-            F.count_distinct("wallet").cast("double").alias("wallets"),
-            F.count_distinct("machine_id").cast("double").alias("machines"),
-            F.count_distinct(F.to_date("server_time")).cast("double").alias("active_days"),
+            F.approx_count_distinct("wallet").cast("double").alias("wallets"),
+            F.approx_count_distinct("machine_id").cast("double").alias("machines"),
+            F.approx_count_distinct(F.to_date("server_time")).cast("double").alias("active_days"),
             F.avg((F.hour("server_time") < 6).cast("double")).alias("night_share"),
         )
     )
@@ -119,7 +141,8 @@ def rejection_risk_model(review_log: DataFrame, accounts: DataFrame, transaction
     (``split = 'test'``) so the score can be judged on accounts the model
     did not see.
     """
-    features = account_features(accounts, transactions)
+    columns = ["tx_id", "account_id", "tx_type", "cash", "wallet", "machine_id", "server_time"]
+    features = account_features(accounts, before_first_review(transactions.select(columns), accounts, review_log))
     labelled = features.join(review_labels(review_log, accounts), "account_id", "left").withColumn(
         "split", holdout_split()
     )
@@ -184,16 +207,16 @@ def machine_volume_forecast(
     first = as_of - dt.timedelta(days=7 * history_weeks - 1)
     daily = machine_daily_cash(
         transactions.where(
-            (F.col("server_time") < ntz_literal(as_of + dt.timedelta(days=1)))
+            (F.col("server_time") >= ntz_literal(first))
+            & (F.col("server_time") < ntz_literal(as_of + dt.timedelta(days=1)))
         ),
         machines,
     ).select("machine_id", "day", "cash_in")
-    window_days = daily.where(F.col("day") >= F.lit(first))
-    active = window_days.select("machine_id").distinct()
+    active = daily.select("machine_id").distinct()
     grid = active.select(
         "machine_id", F.explode(F.sequence(F.lit(first), F.lit(as_of), F.expr("INTERVAL 1 DAY"))).alias("day")
     )
-    filled = grid.join(window_days, ["machine_id", "day"], "left").withColumn(
+    filled = grid.join(daily, ["machine_id", "day"], "left").withColumn(
         "cash_in", F.coalesce(F.col("cash_in"), F.lit(0)).cast("double")
     )
     profile = filled.groupBy("machine_id", F.dayofweek("day").alias("_dow")).agg(F.avg("cash_in").alias("forecast_cash_in"))
