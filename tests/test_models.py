@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tellerscope.plans import ingest, models
 from tellerscope.sources import Tables
+from tellerscope.sources.sinks import read_back
 from tests.compare import assert_same
 
 
@@ -15,9 +16,10 @@ def test_ingest_matches_reference_sql(spark, root, duck):
 def test_ingest_writes_curated_and_quarantine(spark, root, tmp_path):
     checked = ingest.ingest_transactions_job(spark, root)
     ingest.write_ingested(checked, str(tmp_path))
-    curated = spark.read.parquet(str(tmp_path / "curated"))
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    written = read_back(spark, str(tmp_path))
+    curated, quarantine = written.where("quality = 'curated'"), written.where("quality = 'quarantine'")
     assert curated.count() + quarantine.count() == checked.count()
+    assert curated.where(F.size("issues") > 0).count() == 0
     assert quarantine.where(F.size("issues") == 0).count() == 0
 
 
@@ -83,3 +85,16 @@ def test_forecast_beats_predicting_nothing(spark, root):
     err = joined.agg(F.sum(F.abs(F.col("forecast_cash_in") - F.col("actual"))).alias("e"),
                      F.sum(F.abs(F.col("actual"))).alias("zero")).collect()[0]
     assert err["e"] < err["zero"]
+
+
+def test_risk_features_end_at_the_first_review(spark):
+    """Reviews and transactions made up for the test: account 1 is reviewed on 5 and 9 January, account 2 never."""
+    accounts = spark.createDataFrame([(1, "A"), (2, "B")], "account_id long, public_id string")
+    sheet = [("s", day, "a", "Yes", "", "", "", "") for day in ("01/09/2021", "01/05/2021")]
+    reviews = spark.createDataFrame(
+        sheet, "sheet string, review_date string, public_id string, rejected string, reason string, department string, "
+        "month_amount string, life_amount string")
+    times = [(k, account, dt.datetime(2021, 1, day, 12)) for k, (account, day) in enumerate([(1, 4), (1, 5), (1, 8), (2, 4), (2, 20)])]
+    transactions = spark.createDataFrame(times, "tx_id long, account_id long, server_time timestamp_ntz")
+    kept = models.before_first_review(transactions, accounts, reviews)
+    assert sorted(r["tx_id"] for r in kept.collect()) == [0, 3, 4]
