@@ -59,6 +59,12 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << SHINGLE_BITS) - 1), sizes
 
 
+def _sliced_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of batches with their texts' shingle sets, each of no more texts than the bits above a shingle can number."""
+    for batch in text_slices(batches, max_rows=1 << 64 - SHINGLE_BITS):
+        yield batch, *shingle_sets(batch.column("text"), width)
+
+
 def _set_ids(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return (np.add.reduceat(mix(values), starts) if len(starts) else np.zeros(0, np.uint64)).view(np.int64)
 
@@ -216,8 +222,7 @@ def _confirmed(texts: DataFrame, clusters: DataFrame, width: int, similarity: fl
     """Exact links within clusters; ``clusters`` is (set_id, cluster, blocks, ref) and ``texts`` (ref, text)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            values, sizes = shingle_sets(batch.column("text"), width)
+        for batch, values, sizes in _sliced_sets(batches, width):
             starts = np.cumsum(sizes) - sizes
             full = sizes > 0
             same = np.zeros(len(sizes), bool)
@@ -253,8 +258,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, r
     trees = math.ceil(math.log(1 - recall) / math.log(1 - survival(depth, similarity)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_rows=(1 << 64 - SHINGLE_BITS) - 1):
-            values, sizes = shingle_sets(batch.column("text"), width)
+        for batch, values, sizes in _sliced_sets(batches, width):
             full = np.flatnonzero(sizes)
             starts = (np.cumsum(sizes) - sizes)[full]
             tokens = minwise_tokens(values, starts) if len(full) else np.zeros((TOKENS, 0), np.uint32)

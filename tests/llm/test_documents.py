@@ -90,6 +90,19 @@ def test_large_clusters_are_dealt_in_blocks(docs, monkeypatch):
     assert Counter(near_copies.near_copy_groups(docs, 2, recall=0.999999).collect()) == Counter(whole)
 
 
+def test_many_short_near_copies_in_one_partition(spark):
+    """6,000 short texts, each like one other."""
+    texts = [" ".join(f"{k}x{n}" for n in range(12)) for k in range(3_000)]
+    rows = [(2 * k + more, text + " end" * more) for k, text in enumerate(texts) for more in (0, 1)]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    try:
+        found = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 2, recall=0.999999).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: k - k % 2 for k in range(6_000)}
+
+
 def test_repeats_match_every_window(docs):
     rows, length = random_documents(), 6
     lowest = {}
