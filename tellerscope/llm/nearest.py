@@ -57,9 +57,10 @@ def term_scores(rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, query: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best rows of a block whose ids ascend."""
-    if len(scores) > k + 1:
-        least = np.partition(scores, len(scores) - k - 1)[len(scores) - k - 1]
+    """Ids and scores of the ``k`` best rows of a block whose ids ascend, without those that have the query's id."""
+    most = k + int(np.searchsorted(ids, query, "right") - np.searchsorted(ids, query))  # the query's own rows may be among the best
+    if len(scores) > most:
+        least = np.partition(scores, len(scores) - most)[len(scores) - most]
         at = np.flatnonzero(scores >= least)
     else:
         at = np.arange(len(scores))

@@ -60,6 +60,13 @@ def test_top_k_matches_all_scores(spark, size):
     assert set(map(tuple, found)) == wanted and len(found) == len(wanted)
 
 
+def test_top_k_of_an_id_in_several_rows(spark):
+    rows = [(7, [100 + k]) for k in range(30)] + [(k, [k]) for k in range(10, 60)]
+    table = spark.createDataFrame(rows, "vec_id long, terms array<long>").coalesce(1)
+    found = nearest.top_inner_products(table, table.where("vec_id = 7"), 5).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(7, n + 1, 59 - n, 100 * (59 - n)) for n in range(5)]
+
+
 def test_shards_move_only_to_a_new_one(spark):
     docs = spark.createDataFrame([(k,) for k in range(4_000)] + [(5,), (None,), (None,)], "doc_id long").withColumn("slot", F.lit("own"))
     dealt = sharding.assign_shards(docs, 7).withColumn("grown", sharding.jump_shard(F.col("doc_id"), 8)).collect()
