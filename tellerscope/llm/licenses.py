@@ -6,7 +6,9 @@ lines that mention licensing terms; each is compressed with every template,
 templates are ranked by the size they save, and the winner is confirmed by the
 exact wording: its words are aligned with the block's, and the block's words
 that the template lacks are reported. A notice counts if its licence's name or
-version is not among them and they are few.
+version is not among them and they are few. Copyright statements name holders
+and years, not licences, and are set aside first. A block that no single
+licence explains is split where another notice may begin.
 
 A null text has no blocks. Repeated rows give repeated results. A block that
 recurs is compressed once per worker.
@@ -18,6 +20,7 @@ import difflib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby, pairwise
 
 import pandas as pd
 import zstandard
@@ -70,7 +73,20 @@ TEMPLATES = {
     "CC0-1.0": ("Released under CC0 1.0. To the extent possible under law, the author has waived all copyright and related rights to this work. Dedicated to the public domain.",),
 }
 # Words that tell licences apart; one that the winning template lacks means another licence or version.
-TELLING = re.compile(r"^(mit|apache|gnu|gpl\S*|lgpl\S*|agpl\S*|lesser|affero|bsd|mozilla|mpl|cc0?|by(-\w+)*|attribution\S*|v?\d+(\.\d+)*(-clause)?)$")
+TELLING = re.compile(r"^(mit|apache|gnu|gpl\S*|lgpl\S*|agpl\S*|lesser|affero|bsd|mozilla|mpl|cc0?|by(-\w+)*|attribution\S*|(?!(19|20)\d\d$)v?\d+(\.\d+)*(-clause)?)$")
+# A copyright statement, up to the end of its line or sentence or to the terms that follow it.
+COPYRIGHT = re.compile(
+    r"(?:\b(?i:copyright)\b|\((?i:c)\)(?= *\d{4})|©)[ :,]*(?:(?:\((?i:c)\)|©|(?i:by)\b)[ ,]*)*(?=\d{4}|[A-Z])(?!(?i:licen[cs]e|holder|notice|owner|law))"
+    r".*?(?=$|(?<=\w\w)[.;]\s+[A-Z]|[\s,;(|-]+(?i:(?:is |are )?(?:dual.)?(?:licen[cs]ed|released|distributed)|permission is|under the|this \w+ is)\b"
+    r"|[\s,;(|-]+(?:MIT|Apache|BSD|GNU|Mozilla|CC)\b[^.\n]*(?i:licen[cs]e))[.;]?(?:\s*(?i:all rights reserved)\.?)?",
+    re.MULTILINE,
+)
+NAMES = r"(?:the +)?(?:MIT|Apache|GNU|L?GPL|BSD|[23]-Clause|Mozilla|MPL|CC0?|Creative Commons)\b"
+# Places where another notice may begin: a sentence, a line after a finished notice or with a verb of licensing, a further licence's name.
+BEGINS = re.compile(
+    r"(?:(?<=[.;!?])\s+|(?:(?<=(?i:licen[cs]e))|(?<=\d))\s*\n|\n(?=\W*(?i:licen[cs]ed|released|distributed|dual|this|permission|redistribution)\b))(?=\W*[A-Z])(?!\W*(?i:version|v\.? ?\d))"
+    rf"|,?\s+(?:and|or|and/or)\s+(?={NAMES})"
+)
 MATCH_SCHEMA = "doc_id long, block int, license string, saved double, differences array<string>, notice string"
 
 
@@ -96,9 +112,27 @@ class LicenseMatcher:
         alone = len(self.plain.compress(data))
         return sorted(((1 - len(own.compress(data)) / alone, name, words) for name, words, own in self.known), key=lambda x: (-x[0], x[1]))
 
+    def notices(self, block: str, least_saved: float, most_changed: float) -> list[tuple[str, float, list[str], str]]:
+        """Licence, share saved, differences and text of every notice in a block; neighbouring parts under one licence are one notice."""
+        if found := self.match(block.strip(), least_saved, most_changed):
+            return [(*found, block)]
+        cuts = [0, *(m.end() for m in BEGINS.finditer(block)), len(block)]
+        parts = [(begin, end, self.match(block[begin:end].strip(), least_saved, most_changed)) for begin, end in pairwise(cuts)] if len(cuts) > 2 else []
+        out = []
+        for name, run in groupby(parts, lambda x: x[2] and x[2][0]):
+            if name:
+                run = list(run)
+                whole = block[run[0][0]:run[-1][1]].strip()
+                found = self.match(whole, least_saved, most_changed)
+                out += [(*found, whole)] if found and found[0] == name else [(*x, block[begin:end].strip()) for begin, end, x in run]
+        return out
+
     def _match(self, block: str, least_saved: float, most_changed: float) -> tuple[str, float, list[str]] | None:
+        block = COPYRIGHT.sub("", block).strip()
         words = _words(block)
-        for saved, name, template in self.ranked(block)[:3]:
+        if not words:
+            return None
+        for saved, name, template in self.ranked(block):
             if saved < least_saved:
                 return None
             aligned = difflib.SequenceMatcher(None, words, template, autojunk=False).get_opcodes()
@@ -112,7 +146,7 @@ class LicenseMatcher:
 def license_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, least_saved: float = 0.3, most_changed: float = 0.4) -> DataFrame:
     """``(doc_id, block, license, saved, differences, notice)`` of every notice found.
 
-    ``block`` numbers the document's blocks from 0, ``saved`` is the share of
+    ``block`` numbers the document's blocks from 0 (one may hold several notices), ``saved`` is the share of
     its compressed size that the template explains, ``differences`` its words
     that the template lacks.
     """
@@ -130,8 +164,7 @@ def license_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEM
                         blocks.append(line["line"])
                     last = line["at"]
                 for k, block in enumerate(blocks):
-                    if found := matcher.match(block.strip(), least_saved, most_changed):
-                        rows.append((doc_id, k, *found, block))
+                    rows += [(doc_id, k, *found) for found in matcher.notices(block, least_saved, most_changed)]
             yield pd.DataFrame(rows, columns=[x.split()[0] for x in MATCH_SCHEMA.split(", ")])
 
     lines = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line")))

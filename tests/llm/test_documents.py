@@ -223,6 +223,20 @@ def test_licences_are_told_apart(spark):
     assert {r["doc_id"]: r["license"] for r in found} == {1: "MIT", 2: "CC-BY-NC-4.0", 3: "CC-BY-4.0", 4: "GPL-2.0"}
 
 
+def test_licences_beside_copyright_lines_and_each_other(spark):
+    """Holders and notices made up for the test."""
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+    rows = [
+        (1, f"Copyright (c) 2021 Jane Doe. {mit}", ["MIT"]), (2, f"Copyright (c) 2019-2021 J. Doe and others\n{mit}", ["MIT"]),
+        (3, f"{mit}\n{apache}", ["MIT", "Apache-2.0"]), (4, f"Copyright 2020 The Apache Software Foundation. All rights reserved.\n{mit} {apache}", ["MIT", "Apache-2.0"]),
+        (5, "Licensed under the MIT License or the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]), (6, "Copyright (c) 2021 Jane Doe", []),
+        (7, "Licensed under the Apache\nLicense, Version 1.1.", []), (8, "Licensed under the Apache License\nVersion 1.1 of the License.", []),
+        (9, "Copyright 2021 Jane Doe, released under the MIT License.", ["MIT"]), (10, f"{mit}\n{mit}\n{apache}", ["MIT", "Apache-2.0"]),
+    ]
+    found = licenses.license_notices(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")).collect()
+    assert {k: [r["license"] for r in found if r["doc_id"] == k] for k, *_ in rows} == {k: names for k, _, names in rows}
+
+
 def test_empty_tables(spark, empty):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert packing.pack_documents(empty, TOKENIZER).count() == 0
