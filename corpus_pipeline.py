@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir`` and return the packed pieces."""
+    """Apply all stages to the documents under ``sf_dir`` and return the packed sequences."""
     folder = f"{scratch_root(spark)}/corpus/{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:

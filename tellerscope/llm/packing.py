@@ -8,7 +8,8 @@ that meets its bound is certified and stays. The others hand the pieces of
 their unfilled sequences over; those are mixed, dealt anew over fewer
 partitions and packed again, for as long as that saves sequences. Once it does
 not, and the bound for all pieces together is not met, certified partitions
-hand their unfilled sequences over as well.
+hand their unfilled sequences over as well. Only lengths take part in this; the
+token ids wait in the session's scratch folder and join their final places once.
 
 Rows: a null text is an empty document (the end id alone), repeated rows and
 repeated ids are documents of their own, extra columns are ignored, and an
@@ -19,6 +20,7 @@ whatever the corpus size.
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tellerscope.llm.texts import split_words, text_slices
-from tellerscope.session import ensure_checkpoint_dir
+from tellerscope.session import ensure_checkpoint_dir, scratch_root
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_SCHEMA = PIECE_SCHEMA + ", part long, bin long, offset long, filled long, bins long, bound long"
@@ -196,5 +198,39 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = 4096, part_rows: int =
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_length: int = 4096, end_id: int = 1) -> DataFrame:
-    """Tokenise documents and pack them: one row per piece with its place."""
-    return pack_pieces(tokenized_pieces(docs, tokenizer_file, sequence_length, end_id), sequence_length)
+    """Tokenise documents and pack them: ``(sequence_id, ids, pieces)`` of every sequence.
+
+    ``ids`` are the sequence's token ids, and ``pieces`` says which piece of
+    which document lies at each ``offset`` in them.
+    """
+    spark = docs.sparkSession
+    folder = f"{scratch_root(spark)}/packing/{uuid.uuid4().hex}"
+    cut = tokenized_pieces(docs, tokenizer_file, sequence_length, end_id, with_ids=True).withColumn("number", F.monotonically_increasing_id())
+    cut.write.parquet(folder)
+    pieces = spark.read.schema(cut.schema).parquet(folder)
+    # Ids of documents may be null or repeated, so pieces are packed under their numbers.
+    numbered = pieces.select(F.col("number").alias("doc_id"), "piece", "start", "length", "ids_crc32")
+    places = pack_pieces(numbered, sequence_length).select(F.col("doc_id").alias("number"), "sequence_id", "offset")
+    part = F.struct("offset", "doc_id", "piece", "start", "length", "ids")
+    filled = pieces.join(places, "number").groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    return filled.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.transform("parts", lambda x: x.dropFields("ids")).alias("pieces"))
+
+
+def packed_pieces(sequences: DataFrame) -> DataFrame:
+    """Place and checksum of every piece, read from the packed sequences."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, pieces = batch.column("ids"), batch.column("pieces")
+            data, sizes, counts = ids.flatten().to_numpy().astype("<u4"), np.diff(ids.offsets.to_numpy()), np.diff(pieces.offsets.to_numpy())
+            own = dict(zip(names, pieces.flatten().flatten()))
+            begin = np.repeat(np.cumsum(sizes, dtype=np.int64) - sizes, counts) + own["offset"].to_numpy()
+            end = begin + own["length"].to_numpy()
+            own["ids_crc32"] = pa.array([zlib.crc32(data[a:b]) for a, b in zip(begin.tolist(), end.tolist())], pa.int64())
+            own["sequence_id"] = pa.array(np.repeat(batch.column("sequence_id").to_numpy(), counts))
+            yield pa.RecordBatch.from_arrays([own[x] for x in columns], columns)
+
+    names = sequences.schema["pieces"].dataType.elementType.names
+    schema = PIECE_SCHEMA + ", sequence_id long, offset long"
+    columns = [x.split()[0] for x in schema.split(", ")]
+    return sequences.mapInArrow(read, schema)

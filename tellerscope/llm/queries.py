@@ -28,7 +28,7 @@ def _held_out(doc_id: Column) -> Column:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens: one row per piece with its place."""
-    return packing.pack_documents(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return packing.packed_pieces(packing.pack_documents(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)))
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:

@@ -36,6 +36,18 @@ def test_pieces_hold_the_tokenizers_ids(docs):
     assert Counter((r["doc_id"], r["piece"], r["start"], tuple(r["ids"])) for r in rows) == wanted
 
 
+def test_packed_sequences_hold_all_tokens(docs):
+    wanted = Counter((r["doc_id"], r["piece"], r["start"], tuple(r["ids"])) for r in packing.tokenized_pieces(docs, TOKENIZER, 64, with_ids=True).collect())
+    sequences = packing.pack_documents(docs, TOKENIZER, 64)
+    found, rows = Counter(), sequences.collect()
+    for r in rows:
+        assert len(r["ids"]) == sum(x["length"] for x in r["pieces"]) <= 64
+        found.update((x["doc_id"], x["piece"], x["start"], tuple(r["ids"][x["offset"]:x["offset"] + x["length"]])) for x in r["pieces"])
+    assert found == wanted
+    digests = Counter((r["doc_id"], r["piece"], r["ids_crc32"]) for r in packing.packed_pieces(sequences).collect())
+    assert digests == Counter((r["doc_id"], r["piece"], r["ids_crc32"]) for r in packing.tokenized_pieces(docs, TOKENIZER, 64).collect())
+
+
 def test_sequences_have_no_gaps_and_are_few(docs):
     pieces = packing.tokenized_pieces(docs, TOKENIZER, 64)
     rows = packing.pack_pieces(pieces, 64, part_rows=40).collect()
