@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerscope.llm.texts import GRAM_FACTOR, mix, split_words, text_slices, word_runs
@@ -134,6 +134,12 @@ def _alike_in_node(sketches: np.ndarray, limit: int) -> Iterator[tuple[int, int]
             rest = rest[~near]
 
 
+def _block_pairs(blocks: Column) -> Column:
+    """All pairs of blocks that a set takes part in, its own block being given by its id."""
+    own = F.pmod(F.xxhash64("set_id"), blocks)
+    return F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda k: F.struct(F.least(own, k).alias("low"), F.greatest(own, k).alias("high")))
+
+
 def _candidates(nodes: DataFrame, similarity: float) -> DataFrame:
     """Links between sets that share a leaf and have like sketches; ``nodes`` is (node, set_id, a, b)."""
     limit = most_apart(similarity)
@@ -157,8 +163,6 @@ def _candidates(nodes: DataFrame, similarity: float) -> DataFrame:
         pairs = np.concatenate(pairs)
         links = pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["src", "dst"])
         last = np.arange(cuts[-2], len(node)) if len(node) else np.arange(0)
-        if len(last) > CHUNK_ROWS:  # one row stands for those it was linked with
-            last = np.setdiff1d(last, pairs[:, 1])
         return links, rows.take(last)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +177,11 @@ def _candidates(nodes: DataFrame, similarity: float) -> DataFrame:
         if held:
             yield compare(pa.concat_tables(held).combine_chunks())[0]
 
-    return nodes.repartition("node").sortWithinPartitions("node", "set_id").mapInArrow(link, "src long, dst long").distinct()
+    # Larger nodes are dealt in blocks, and every pair of blocks meets in a node of its own.
+    large = nodes.groupBy("node").count().where(F.col("count") > CHUNK_ROWS).select("node", F.ceil(F.col("count") / CHUNK_ROWS).alias("blocks"))
+    met = F.transform(_block_pairs(F.col("blocks")), lambda pair: F.xxhash64("node", pair))
+    dealt = nodes.join(F.broadcast(large), "node", "left").withColumn("node", F.explode(F.when(F.col("blocks").isNull(), F.array("node")).otherwise(met)))
+    return dealt.drop("blocks").repartition("node").sortWithinPartitions("node", "set_id").mapInArrow(link, "src long, dst long").distinct()
 
 
 def linked_sets(ids: np.ndarray, values: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -239,9 +247,7 @@ def _confirmed(texts: DataFrame, clusters: DataFrame, width: int, similarity: fl
         return pd.DataFrame(linked_sets(rows["set_id"].to_numpy(), values, similarity), columns=["src", "dst"])
 
     sets = texts.join(clusters, "ref").select("cluster", "blocks", "set_id", "text").mapInArrow(read, "cluster long, blocks long, set_id long, shingles binary")
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: F.struct(F.least(own, k).alias("low"), F.greatest(own, k).alias("high")))
-    dealt = sets.withColumn("pair", F.explode(others)).select("cluster", "pair", "set_id", "shingles")
+    dealt = sets.withColumn("pair", F.explode(_block_pairs(F.col("blocks")))).select("cluster", "pair", "set_id", "shingles")
     return dealt.groupBy("cluster", "pair").applyInPandas(compare, "src long, dst long")
 
 

@@ -102,6 +102,15 @@ def test_large_clusters_are_dealt_in_blocks(docs, monkeypatch):
     assert Counter(near_copies.near_copy_groups(docs, 2, recall=0.999999).collect()) == Counter(whole)
 
 
+def test_large_leaves_lose_no_links(spark, monkeypatch):
+    """Each sketch is like the one before it, but not like the first."""
+    monkeypatch.setattr(near_copies, "CHUNK_ROWS", 4)
+    rows = [(1, k, (1 << 3 * k) - 1, 0) for k in range(20)]
+    monkeypatch.setattr(near_copies, "most_apart", lambda similarity: 3)
+    found = near_copies._candidates(spark.createDataFrame(rows, "node long, set_id long, a long, b long").coalesce(1), 0.8).collect()
+    assert {tuple(sorted(r)) for r in found} == {(k, k + 1) for k in range(19)}
+
+
 def test_many_short_near_copies_in_one_partition(spark):
     """6,000 short texts, each like one other."""
     texts = [" ".join(f"{k}x{n}" for n in range(12)) for k in range(3_000)]
