@@ -16,7 +16,7 @@ join two groups are handed on, never all pairs.
 Rows: a text with fewer words than a shingle is one shingle; a text without
 words, or null, has the empty set and is linked with nothing. Rows that share a
 ``doc_id`` are one document for ``kept``. A row without ``doc_id`` never names
-its group; it is kept if no other row of the group has an id.
+its group; if no row of a group has an id, one of them is kept.
 """
 
 from __future__ import annotations
@@ -258,6 +258,11 @@ def near_copy_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, r
     reach, and ``kept`` marks the document that has it. ``recall`` is the
     share of pairs right at the threshold that the trees bring together.
     """
+    return _marked_rows(docs, width, similarity, recall).drop("ref")
+
+
+def _marked_rows(docs: DataFrame, width: int, similarity: float, recall: float) -> DataFrame:
+    """Groups of all rows, with ``ref``: the row's id, or a hash of its text if it has none."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("ref"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     depth = max(1, math.ceil(math.log(max(2, docs.count()), 32)))
@@ -277,25 +282,30 @@ def near_copy_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, r
             columns = [pa.array(x) for x in (sizes, *wide)] + [pa.ListArray.from_arrays(pa.array(bounds), pa.array(node[order].view(np.int64)))]
             yield pa.RecordBatch.from_arrays([batch.column("ref"), batch.column("doc_id"), *columns], ["ref", "doc_id", "n_shingles", "set_id", "a", "b", "nodes"])
 
-    rows = texts.mapInArrow(read, "ref long, doc_id long, n_shingles long, set_id long, a long, b long, nodes array<long>").checkpoint()
+    rows = texts.mapInArrow(read, "ref long, doc_id long, n_shingles long, set_id long, a long, b long, nodes array<long>").withColumn("row", F.monotonically_increasing_id()).checkpoint()
     filled = rows.where("n_shingles > 0")
-    sets = filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.min("ref").alias("ref"), F.max("n_shingles").alias("size"))
+    sets = filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.min("ref").alias("ref"), F.max("n_shingles").alias("size"), F.min(F.struct("ref", "row")).alias("first"))
     one = filled.join(sets.select("set_id", "ref"), ["set_id", "ref"]).select("set_id", "a", "b", F.explode("nodes").alias("node"))
     clusters = connected_components(_candidates(one, similarity)).withColumnsRenamed({"node": "set_id", "component": "cluster"})
     sized = clusters.join(sets, "set_id")
     blocks = sized.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
     links = _confirmed(texts.select("ref", "text"), sized.join(blocks, "cluster").select("set_id", "cluster", "blocks", "ref"), width, similarity)
     groups = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "group"})
-    placed = sets.join(groups, "set_id", "left").select("set_id", "first_id", F.coalesce("group", "set_id").alias("group"))
-    names = placed.join(placed.groupBy("group").agg(F.min("first_id").alias("component_id")), "group").select("set_id", "component_id")
-    keyed = rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+    placed = sets.join(groups, "set_id", "left").select("set_id", "first_id", "first", F.coalesce("group", "set_id").alias("group"))
+    names = placed.join(placed.groupBy("group").agg(F.min("first_id").alias("component_id"), F.min("first").alias("lead")), "group").select("set_id", "component_id", "lead")
+    keyed = rows.select("ref", "row", "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    found = keyed.join(names, "set_id", "left").select("doc_id", "n_shingles", component.alias("component_id"))
-    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    found = keyed.join(names, "set_id", "left").select("ref", "row", "lead", "doc_id", "n_shingles", component.alias("component_id"))
+    unnamed = F.col("component_id").isNull() & F.col("lead").isNotNull()
+    kept = F.when(unnamed, F.struct("ref", "row") == F.col("lead")).otherwise(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return found.select("ref", "doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
-def without_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
+def without_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
     """One document of every group of near-copies, unchanged."""
-    groups = near_copy_groups(docs, width, similarity)
-    gone = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id")
-    return docs.join(gone, docs["doc_id"].cast("long") == gone["doc_id"], "left_anti")
+    rows, own = _marked_rows(docs, width, similarity, recall), docs["doc_id"].cast("long")
+    gone = rows.groupBy("doc_id", "ref").agg(F.max("kept").alias("kept")).where("not kept")
+    left = docs.join(gone, own.eqNullSafe(gone["doc_id"]) & (F.coalesce(own, F.xxhash64(docs["text"])) == gone["ref"]), "left_anti")
+    # Equal texts without ids share a reference, so one of them is chosen here.
+    unnamed = F.col("doc_id").isNull() & F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return left.where(~unnamed).unionByName(left.where(unnamed).dropDuplicates(["text"]))

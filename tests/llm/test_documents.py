@@ -111,6 +111,16 @@ def test_large_leaves_lose_no_links(spark, monkeypatch):
     assert {tuple(sorted(r)) for r in found} == {(k, k + 1) for k in range(19)}
 
 
+def test_near_copies_without_ids_are_removed(spark):
+    one, other = (" ".join(f"{x}{k}" for k in range(40)) for x in "ab")
+    rows = [(None, one), (None, one), (None, one + " end"), (5, other), (None, other), (None, None), (None, None), (None, " "), (42, other + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in near_copies.without_near_copies(docs, recall=0.999999).collect()]
+    assert sum((text or "").startswith("a0") for _, text in left) == 1
+    assert Counter(x for x in left if not (x[1] or "").startswith("a0")) == Counter([(5, other), (None, None), (None, None), (None, " ")])
+    assert near_copies.near_copy_groups(docs, recall=0.999999).where("kept").count() == 5
+
+
 def test_many_short_near_copies_in_one_partition(spark):
     """6,000 short texts, each like one other."""
     texts = [" ".join(f"{k}x{n}" for n in range(12)) for k in range(3_000)]
