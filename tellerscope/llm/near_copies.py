@@ -251,7 +251,7 @@ def _confirmed(texts: DataFrame, clusters: DataFrame, width: int, similarity: fl
     return dealt.groupBy("cluster", "pair").applyInPandas(compare, "src long, dst long")
 
 
-def near_copy_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
+def near_copy_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, recall: float = 0.999999) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` of every row.
 
     ``component_id`` is the smallest id that links of at least ``similarity``
@@ -301,7 +301,7 @@ def _marked_rows(docs: DataFrame, width: int, similarity: float, recall: float)
     return found.select("ref", "doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
-def without_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
+def without_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, recall: float = 0.999999) -> DataFrame:
     """One document of every group of near-copies, unchanged."""
     rows, own = _marked_rows(docs, width, similarity, recall), docs["doc_id"].cast("long")
     gone = rows.groupBy("doc_id", "ref").agg(F.max("kept").alias("kept")).where("not kept")

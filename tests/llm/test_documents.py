@@ -92,14 +92,14 @@ def test_near_copies_match_all_pairs(docs):
             if doc_id is not None:
                 lowest[group[k]] = min(doc_id, lowest.get(group[k], doc_id))
         wanted = Counter((r[0], len(sets[k]), lowest.get(group[k]) if sets[k] else r[0]) for k, r in enumerate(rows))
-        found = near_copies.near_copy_groups(docs, width, recall=0.999999).collect()
+        found = near_copies.near_copy_groups(docs, width).collect()
         assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == wanted
 
 
 def test_large_clusters_are_dealt_in_blocks(docs, monkeypatch):
-    whole = near_copies.near_copy_groups(docs, 2, recall=0.999999).collect()
+    whole = near_copies.near_copy_groups(docs, 2).collect()
     monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 100)
-    assert Counter(near_copies.near_copy_groups(docs, 2, recall=0.999999).collect()) == Counter(whole)
+    assert Counter(near_copies.near_copy_groups(docs, 2).collect()) == Counter(whole)
 
 
 def test_large_leaves_lose_no_links(spark, monkeypatch):
@@ -115,10 +115,10 @@ def test_near_copies_without_ids_are_removed(spark):
     one, other = (" ".join(f"{x}{k}" for k in range(40)) for x in "ab")
     rows = [(None, one), (None, one), (None, one + " end"), (5, other), (None, other), (None, None), (None, None), (None, " "), (42, other + " end")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    left = [tuple(r) for r in near_copies.without_near_copies(docs, recall=0.999999).collect()]
+    left = [tuple(r) for r in near_copies.without_near_copies(docs).collect()]
     assert sum((text or "").startswith("a0") for _, text in left) == 1
     assert Counter(x for x in left if not (x[1] or "").startswith("a0")) == Counter([(5, other), (None, None), (None, None), (None, " ")])
-    assert near_copies.near_copy_groups(docs, recall=0.999999).where("kept").count() == 5
+    assert near_copies.near_copy_groups(docs).where("kept").count() == 5
 
 
 def test_many_short_near_copies_in_one_partition(spark):
@@ -128,7 +128,7 @@ def test_many_short_near_copies_in_one_partition(spark):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", 1)
     try:
-        found = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 2, recall=0.999999).collect()
+        found = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 2).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert {r["doc_id"]: r["component_id"] for r in found} == {k: k - k % 2 for k in range(6_000)}
