@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tellerscope.llm import chat, language, leaks, licenses, near_copies, nearest, packing, repeats, sharding, toxicity
+from tellerscope.llm import chat, divergence, language, leaks, licenses, near_copies, nearest, packing, repeats, sharding, toxicity
 
 TOKENIZER = "word_bpe_49k.json"
 SHARDS = 24
@@ -108,3 +108,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     docs, categories = _table(spark, root, "documents"), ["toxic", "toxic_junk"]
     found = toxicity.predict_toxicity(docs, toxicity.train_toxicity_chain(docs, labels, categories), categories)
     return found.select("doc_id", (F.col("toxic") >= 0.5).alias("toxic"), F.col("toxic").alias("toxic_score"), F.col("toxic_junk").alias("toxic_junk_score"))
+
+
+def source_word_use(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of every language differ in their words, and the words that set each source apart."""
+    return divergence.source_divergence(_table(spark, root, "documents"))

@@ -18,11 +18,13 @@ BLOCK = 1 << 19
 GRAM_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0xD1342543DE82EF95
 
-# Bytes that part words: the ASCII blanks, or everything but digits, letters and non-ASCII text.
+# Bytes that part words: the ASCII blanks, or everything but digits, letters and non-ASCII text, or digits as well.
 BLANKS = np.zeros(256, bool)
 BLANKS[[0x20, *range(0x09, 0x0E)]] = True
 NOT_ALPHANUMERIC = np.zeros(256, bool)
 NOT_ALPHANUMERIC[[*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]] = True
+NOT_LETTERS = np.zeros(256, bool)
+NOT_LETTERS[[*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 
 STOPPABLE = np.zeros(256, bool)
 STOPPABLE[[*range(65, 91), *range(97, 123)]] = True
@@ -97,7 +99,27 @@ def split_words(column: pa.Array, separators: np.ndarray = BLANKS, lower: bool =
     A byte of ``stops`` that follows an ASCII letter begins a word of its own.
     """
     data, offsets = text_bytes(column)
-    inside = ~(separators[LOWER] if lower else separators)[data]
+    starts, ends = _word_bounds(data, offsets, ~(separators[LOWER] if lower else separators)[data], stops)
+    first = np.searchsorted(starts, offsets)
+    text = np.repeat(np.arange(len(column)), np.diff(first))
+    return Words(data, starts, ends, text, _hash_words(data, starts, ends, lower), first)
+
+
+def numbered_words(column: pa.Array, inside: np.ndarray, lower: bool = False) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words of a string column, the number in them of every word, and the first word of every text.
+
+    ``inside`` tells which bytes of the column's text belong to words. Words are told apart by their text, not by a hash.
+    """
+    data, offsets = text_bytes(column)
+    starts, ends = _word_bounds(data, offsets, inside)
+    letters = (LOWER[data] if lower else data)[inside]
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)])
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(letters)).dictionary_encode()
+    return words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, offsets)
+
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, stops: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every run of ``inside`` within one text."""
     bounds = offsets[:-1][offsets[:-1] < offsets[1:]]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -107,10 +129,7 @@ def split_words(column: pa.Array, separators: np.ndarray = BLANKS, lower: bool =
     if stops:
         cuts = np.flatnonzero(STOPPABLE[data[:-1]] & np.isin(data[1:], np.frombuffer(stops, np.uint8)) & ~opens[1:])
         opens[cuts + 1] = closes[cuts] = True
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    first = np.searchsorted(starts, offsets)
-    text = np.repeat(np.arange(len(column)), np.diff(first))
-    return Words(data, starts, ends, text, _hash_words(data, starts, ends, lower), first)
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
 def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
