@@ -107,7 +107,8 @@ def hashed_shards(terms: DataFrame) -> DataFrame:
     schema = pa.schema([("lang", pa.string()), ("shards", pa.int64()), ("shard", pa.int64()), ("seed", pa.int64()), ("levels", pa.binary()), ("slots", pa.binary()), ("terms", pa.list_(pa.string()))])
     sizes = terms.groupBy("lang").agg(F.ceil(F.count("*") / SHARD_TERMS).alias("shards"))
     dealt = terms.join(sizes, "lang").withColumn("shard", F.pmod(F.xxhash64("term"), F.col("shards")))
-    return dealt.groupBy("lang", "shard").applyInArrow(build, "lang string, shards long, shard long, seed long, levels binary, slots binary, terms array<string>")
+    # Dealt by both keys, as a language may hold most terms.
+    return dealt.repartition("lang", "shard").groupBy("lang", "shard").applyInArrow(build, "lang string, shards long, shard long, seed long, levels binary, slots binary, terms array<string>")
 
 
 class TermSlots:
@@ -122,12 +123,12 @@ class TermSlots:
             own.append((shard << SLOT_BITS) + np.arange(len(terms)))
         self.ids = {lang: np.concatenate(own) for lang, own in self.ids.items()}
 
-    def find(self, lang: str, terms: pa.Array) -> np.ndarray:
-        """Place of every term in the dense counts of the language, -1 for those not kept."""
-        found, texts, hashes = np.full(len(terms), -1, np.int64), terms.to_pylist(), {}
+    def find(self, lang: str, terms: pa.Array, hashes: dict[int, np.ndarray]) -> np.ndarray:
+        """Place of every term in the dense counts of the language, -1 for those not kept; ``hashes`` keeps the terms' hashes by seed."""
+        found = np.full(len(terms), -1, np.int64)
         for place, seed, levels, slots, stored in self.shards.get(lang, []):
             if seed not in hashes:
-                hashes[seed] = hash_terms(texts, seed)
+                hashes[seed] = hash_terms(terms.to_pylist(), seed)
             slot = find_slots(hashes[seed], levels, slots)
             maybe = np.flatnonzero(slot >= 0)
             same = pc.equal(stored.take(pa.array(slot[maybe])), terms.take(pa.array(maybe))).to_numpy(zero_copy_only=False)
@@ -149,15 +150,15 @@ def _recount(docs: DataFrame, shards: list[tuple]) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "id", "count"])
             held.clear()
 
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=16 << 20):
             terms, numbers, first = _terms(batch.column("text"))
-            groups, places = list(zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())), {}
+            groups, places, hashes = list(zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())), {}, {}
             for k, group in enumerate(groups):
                 lang = group[0]
                 if lang not in slots.ids or first[k] == first[k + 1]:
                     continue
                 if lang not in places:
-                    places[lang] = slots.find(lang, terms)
+                    places[lang] = slots.find(lang, terms, hashes)
                 if group not in held:
                     if sum(map(len, held.values())) > HELD_COUNTS:
                         yield from filled()
@@ -205,7 +206,7 @@ def _pair_sums(groups: DataFrame, cells: DataFrame, shards: DataFrame) -> DataFr
         columns = [pa.repeat(rows.column("lang")[0], int(apart.sum())), sources.take(pa.array(one[apart])), sources.take(pa.array(other[apart])), pa.array(sums[apart])]
         return pa.table(columns, ["lang", "source", "item", "value"])
 
-    found = rows.groupBy("lang", "shard", "part").applyInArrow(compare, "lang string, source string, item string, value long")
+    found = rows.repartition("lang", "shard", "part").groupBy("lang", "shard", "part").applyInArrow(compare, "lang string, source string, item string, value long")
     return found.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 

@@ -30,45 +30,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerscope.llm.texts import GRAM_FACTOR, mix, split_words, text_slices, word_runs
+from tellerscope.llm.shingles import SHINGLE_BITS, set_ids, sliced_sets
+from tellerscope.llm.texts import GRAM_FACTOR, mix
 from tellerscope.operators.components import connected_components
 from tellerscope.session import ensure_checkpoint_dir
 
 TOKENS = 128
 SECOND_BRANCH = 0.25
-SHINGLE_BITS = 52
 CHUNK_ROWS = 50_000
 BLOCK_SHINGLES = 2_000_000
 
 
-def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingle values of every text, one text after another, and each text's set size."""
-    words = split_words(column, lower=True)
-    runs, whole = word_runs(words, width)
-    counts = np.diff(words.first)
-    short = np.flatnonzero((counts > 0) & (counts < width))
-    single = words.hashes[words.first[short]].copy()
-    for k in range(1, width - 1):
-        more = counts[short] > k
-        single[more] = single[more] * GRAM_FACTOR + words.hashes[words.first[short[more]] + k]
-    values = np.concatenate([runs[whole], mix(single + counts[short].astype(np.uint64))]) >> np.uint64(64 - SHINGLE_BITS)
-    text = np.concatenate([words.text[:len(runs)][whole], short]).astype(np.uint64)
-    keys = np.sort(text << np.uint64(SHINGLE_BITS) | values)
-    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
-    sizes = np.bincount((keys >> np.uint64(SHINGLE_BITS)).astype(np.int64), minlength=len(column))
-    return keys & np.uint64((1 << SHINGLE_BITS) - 1), sizes
-
-
-def _sliced_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of batches with their texts' shingle sets, each of no more texts than the bits above a shingle can number."""
-    for batch in text_slices(batches, max_rows=1 << 64 - SHINGLE_BITS):
-        yield batch, *shingle_sets(batch.column("text"), width)
-
-
-def _set_ids(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return (np.add.reduceat(mix(values), starts) if len(starts) else np.zeros(0, np.uint64)).view(np.int64)
-
-
 def minwise_tokens(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """``TOKENS`` minwise tokens of every set, as (token, set)."""
     factors = mix(np.arange(2 * TOKENS, dtype=np.uint64) + np.uint64(99)).astype(np.uint32)
@@ -230,11 +202,11 @@ def _confirmed(texts: DataFrame, clusters: DataFrame, width: int, similarity: fl
     """Exact links within clusters; ``clusters`` is (set_id, cluster, blocks, ref) and ``texts`` (ref, text)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, values, sizes in _sliced_sets(batches, width):
+        for batch, values, sizes in sliced_sets(batches, width):
             starts = np.cumsum(sizes) - sizes
             full = sizes > 0
             same = np.zeros(len(sizes), bool)
-            same[full] = _set_ids(values, starts[full]) == batch.column("set_id").to_numpy()[full]
+            same[full] = set_ids(values, starts[full]) == batch.column("set_id").to_numpy()[full]
             sets = [values[begin:begin + size].tobytes() for begin, size in zip(starts[same].tolist(), sizes[same].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(x).filter(pa.array(same)) for x in ("cluster", "blocks", "set_id")), pa.array(sets, pa.binary())],
@@ -269,7 +241,7 @@ def _marked_rows(docs: DataFrame, width: int, similarity: float, recall: float)
     trees = math.ceil(math.log(1 - recall) / math.log(1 - survival(depth, similarity)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, values, sizes in _sliced_sets(batches, width):
+        for batch, values, sizes in sliced_sets(batches, width):
             full = np.flatnonzero(sizes)
             starts = (np.cumsum(sizes) - sizes)[full]
             tokens = minwise_tokens(values, starts) if len(full) else np.zeros((TOKENS, 0), np.uint32)
@@ -278,7 +250,7 @@ def _marked_rows(docs: DataFrame, width: int, similarity: float, recall: float)
             bounds = np.zeros(batch.num_rows + 1, np.int32)
             np.cumsum(np.bincount(full[own], minlength=batch.num_rows), out=bounds[1:])
             wide = np.zeros((3, batch.num_rows), np.int64)
-            wide[:, full] = [_set_ids(values, starts), *_sketches(tokens).reshape(-1, 2).T]
+            wide[:, full] = [set_ids(values, starts), *_sketches(tokens).reshape(-1, 2).T]
             columns = [pa.array(x) for x in (sizes, *wide)] + [pa.ListArray.from_arrays(pa.array(bounds), pa.array(node[order].view(np.int64)))]
             yield pa.RecordBatch.from_arrays([batch.column("ref"), batch.column("doc_id"), *columns], ["ref", "doc_id", "n_shingles", "set_id", "a", "b", "nodes"])
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tellerscope.llm import chat, divergence, language, leaks, licenses, near_copies, nearest, packing, repeats, sharding, toxicity
+from tellerscope.llm import chat, divergence, language, leaks, licenses, near_copies, nearest, overlap_join, packing, repeats, sharding, toxicity
 
 TOKENIZER = "word_bpe_49k.json"
 SHARDS = 24
@@ -113,3 +113,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def source_word_use(spark: SparkSession, root: str) -> DataFrame:
     """How far the sources of every language differ in their words, and the words that set each source apart."""
     return divergence.source_divergence(_table(spark, root, "documents"))
+
+
+def overlapping_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 of 100 runs of four words, found without missing a pair."""
+    return overlap_join.overlap_components(_table(spark, root, "documents"), width=4, percent=85)
