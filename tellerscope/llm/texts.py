@@ -99,7 +99,7 @@ def split_words(column: pa.Array, separators: np.ndarray = BLANKS, lower: bool =
     A byte of ``stops`` that follows an ASCII letter begins a word of its own.
     """
     data, offsets = text_bytes(column)
-    starts, ends = _word_bounds(data, offsets, ~(separators[LOWER] if lower else separators)[data], stops)
+    starts, ends = word_bounds(data, offsets, ~(separators[LOWER] if lower else separators)[data], stops)
     first = np.searchsorted(starts, offsets)
     text = np.repeat(np.arange(len(column)), np.diff(first))
     return Words(data, starts, ends, text, _hash_words(data, starts, ends, lower), first)
@@ -111,14 +111,14 @@ def numbered_words(column: pa.Array, inside: np.ndarray, lower: bool = False) ->
     ``inside`` tells which bytes of the column's text belong to words. Words are told apart by their text, not by a hash.
     """
     data, offsets = text_bytes(column)
-    starts, ends = _word_bounds(data, offsets, inside)
+    starts, ends = word_bounds(data, offsets, inside)
     letters = (LOWER[data] if lower else data)[inside]
     bounds = np.concatenate([[0], np.cumsum(ends - starts)])
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(letters)).dictionary_encode()
     return words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, offsets)
 
 
-def _word_bounds(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, stops: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, stops: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of every run of ``inside`` within one text."""
     bounds = offsets[:-1][offsets[:-1] < offsets[1:]]
     opens, closes = inside.copy(), inside.copy()
