@@ -150,7 +150,7 @@ def identity_gaps_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_CHOSEN_DETAILS = """
+CHOSEN_DETAILS = """
 chosen_details AS (
     SELECT * FROM account_details
     QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY detail_id) = 1
@@ -170,7 +170,7 @@ FROM account_phones
 """
 
 ENRICHED_ACCOUNTS_SQL = f"""
-WITH {_CHOSEN_DETAILS}, {_CHOSEN_PHONES},
+WITH {CHOSEN_DETAILS}, {_CHOSEN_PHONES},
 detail_rows AS (SELECT account_id, count(DISTINCT detail_id) AS n FROM account_details GROUP BY 1),
 phone_rows AS (SELECT account_id, count(DISTINCT phone_id) AS n FROM account_phones GROUP BY 1)
 SELECT a.account_id, a.public_id, d.first_name, d.middle_name, d.last_name,
@@ -213,7 +213,7 @@ FROM per_account p JOIN counts c USING (id_number)
 """
 
 IDENTITY_GAPS_SQL = f"""
-WITH {_CHOSEN_DETAILS}, {_CHOSEN_PHONES},
+WITH {CHOSEN_DETAILS}, {_CHOSEN_PHONES},
 j AS (
     SELECT a.account_id, a.public_id, d.detail_id IS NOT NULL AS has_d, d.id_number, d.birth_date, d.ssn,
            p.phone_id IS NOT NULL AS has_p, p.phone

@@ -380,7 +380,7 @@ def machine_best_address_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_GROUP_COLLECTIONS = """
+GROUP_COLLECTIONS = """
 grp AS (
     SELECT c.collection_id, m.machine_number, c.time, m.label, c.total,
            regexp_replace(c.summary,
@@ -391,11 +391,11 @@ grp AS (
 )"""
 
 RECENT_GROUP_COLLECTIONS_SQL = f"""
-WITH {_GROUP_COLLECTIONS}
+WITH {GROUP_COLLECTIONS}
 SELECT * FROM grp ORDER BY time DESC, collection_id DESC LIMIT 5000
 """
 
-_DEPOSIT_RULES = """
+DEPOSIT_RULES = """
 rules AS (
     SELECT *,
       CASE WHEN NOT regexp_matches(settle_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
@@ -415,19 +415,19 @@ clean AS (
 )"""
 
 CLEAN_BANK_DEPOSITS_SQL = f"""
-WITH {_DEPOSIT_RULES}
+WITH {DEPOSIT_RULES}
 SELECT sheet, settle_date, nullif(terminal_raw, '') AS terminal, amount, notes,
        bills_100, bills_50, bills_20, bills_10, bills_5
 FROM clean
 """
 
 DROPPED_BANK_DEPOSITS_SQL = f"""
-WITH {_DEPOSIT_RULES}
+WITH {DEPOSIT_RULES}
 SELECT sheet, settle_date, terminal, amount, notes, reason FROM rules WHERE reason IS NOT NULL
 """
 
 _MATCHED = f"""
-{_DEPOSIT_RULES}, {_GROUP_COLLECTIONS},
+{DEPOSIT_RULES}, {GROUP_COLLECTIONS},
 coll AS ({{collections}}),
 counts AS (SELECT machine_number, total, count(*) AS n FROM coll GROUP BY 1, 2),
 lines AS (
@@ -459,7 +459,7 @@ FROM lines GROUP BY settle_date
 """
 
 UNMATCHED_COLLECTIONS_SQL = f"""
-WITH {_DEPOSIT_RULES}, {_GROUP_COLLECTIONS}
+WITH {DEPOSIT_RULES}, {GROUP_COLLECTIONS}
 SELECT g.collection_id, g.machine_number, g.time, g.total FROM grp g
 WHERE NOT EXISTS (SELECT 1 FROM clean d WHERE d.notes = g.machine_number AND d.amount = g.total)
 """
