@@ -7,7 +7,9 @@
 * ``case_requests_from_ids``: a typed list of public IDs as a case request.
 
 Everything is read as text; typing and cleaning happen in the pipelines.
-Blank cells stay empty strings, as the sheets hold them.
+Blank cells stay empty strings, as the sheets hold them. Quotes inside quoted
+cells are doubled. Each reader takes one file, or a drop folder that holds a
+folder per file, named ``sheet=<tab>`` or ``file_name=<name>``.
 """
 
 from __future__ import annotations
@@ -57,9 +59,14 @@ def _text_reader(spark: SparkSession):
         .option("inferSchema", False)
         .option("nullValue", _NO_NULL)
         .option("emptyValue", "")
+        .option("escape", '"')
     )
 
 
+def _as_text(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(x, T.StringType()) for x in names])
+
+
 def _blank_as_empty(df: DataFrame) -> DataFrame:
     """Sheet cells are never null: a blank cell is an empty string."""
     return df.na.fill("")
@@ -71,9 +78,11 @@ def scan_headed_sheet(
     """Read a sheet export as text, columns named by its first line.
 
     ``rename`` maps header names to column names; ``sheet`` adds the month tab
-    the export came from.
+    the export came from, which a drop folder gives by itself. All tabs of a
+    folder must have the same header.
     """
-    df = _blank_as_empty(_text_reader(spark).csv(path))
+    names = _text_reader(spark).csv(path).columns
+    df = _blank_as_empty(_text_reader(spark).schema(_as_text(names)).option("enforceSchema", False).csv(path))
     if rename:
         df = df.withColumnsRenamed({k: v for k, v in rename.items() if k in df.columns})
     if sheet is not None:
@@ -81,11 +90,14 @@ def scan_headed_sheet(
     return df
 
 
-def scan_positional_sheet(spark: SparkSession, path: str, sheet: str) -> DataFrame:
-    """Read the bank's deposit sheet export: a header line, then sixteen columns by position."""
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in schemas.BANK_DEPOSIT_COLUMNS])
-    df = _blank_as_empty(_text_reader(spark).schema(schema).option("enforceSchema", True).csv(path))
-    return df.select(F.lit(sheet).alias("sheet"), *schemas.BANK_DEPOSIT_COLUMNS)
+def scan_positional_sheet(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
+    """Read the bank's deposit sheet export: a header line, then sixteen columns by position.
+
+    ``sheet`` is the month tab the export came from; without it ``path`` is a drop folder.
+    """
+    names = [*schemas.BANK_DEPOSIT_COLUMNS, *(["sheet"] if sheet is None else [])]
+    df = _blank_as_empty(_text_reader(spark).schema(_as_text(names)).option("enforceSchema", True).csv(path))
+    return df.select((F.col("sheet") if sheet is None else F.lit(sheet)).alias("sheet"), *schemas.BANK_DEPOSIT_COLUMNS)
 
 
 def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -96,12 +108,14 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     (from a table with one row per split) give the offset, so no task has to
     hold a whole file.
     """
+    read = spark.read.text(list(paths))
+    dropped = "file_name" in read.columns
     lines = (
-        spark.read.text(list(paths))
+        (spark.read.schema(_as_text(["value", "file_name"])).text(list(paths)) if dropped else read)
         .select(
             F.col("value"),
             F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_name").alias("file_name"),
+            F.col("file_name" if dropped else "_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_seq"),
         )
@@ -135,7 +149,7 @@ def scan_exports(
     width = len(headers)
     positional = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(width)])
     as_array = F.array(*[F.col("_f")[f"c{i}"] for i in range(width)])
-    csv_options = {"nullValue": _NO_NULL, "emptyValue": ""}
+    csv_options = {"nullValue": _NO_NULL, "emptyValue": "", "escape": '"'}
     parsed = lines.withColumn("_f", F.from_csv("value", positional.simpleString(), csv_options)).withColumn(
         "_cells", as_array
     )
