@@ -23,11 +23,13 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,7 +39,8 @@ from tellerscope.session import ensure_checkpoint_dir, scratch_root
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_SCHEMA = PIECE_SCHEMA + ", part long, bin long, offset long, filled long, bins long, bound long"
-WORDS_KEPT = 300_000
+WORDS_KEPT = 1_000_000
+WORDS_AT_ONCE = 10_000
 
 
 class WordIds:
@@ -45,73 +48,79 @@ class WordIds:
 
     The tokenizer drops white space and never joins characters across it, nor
     a full stop or comma with the letter before, so a text's ids are the ids of
-    those parts in order. When too many words are known, the rare ones go,
-    which are those of many ids.
+    those parts in order. Once many words are known, those that the latest batch
+    did not use are forgotten.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[int, bytes] = {}
+        self.keys, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and the number of ids of every word."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of every text."""
         words = split_words(column, stops=b".,")
         unique, where, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) > WORDS_KEPT:
-            self.known = {key: ids for key, ids in self.known.items() if len(ids) <= 8}
-        keys = unique.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        for begin in range(0, len(new), 10_000):
-            part = new[begin:begin + 10_000]
-            found = self.tokenizer.encode_batch_fast([words.word(where[k]) for k in part], add_special_tokens=False)
-            self.known.update((keys[k], np.array(x.ids, np.uint32).tobytes()) for k, x in zip(part, found))
-        parts = [self.known[key] for key in keys]
-        flat = np.frombuffer(b"".join(parts), np.uint32)
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        counts = sizes[inverse]
-        shift = (np.cumsum(sizes) - sizes)[inverse] - (np.cumsum(counts) - counts)
-        ids = flat[np.repeat(shift, counts) + np.arange(counts.sum())]
-        return ids, np.diff(np.concatenate([[0], np.cumsum(counts)])[words.first])
-
-
-_loaded: dict[int, WordIds] = {}
-
-
-def _word_ids(definition: str) -> WordIds:
-    """The worker's own tokenizer, kept between tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    key = zlib.crc32(definition.encode())
-    if key not in _loaded:
-        _loaded[key] = WordIds(definition)
-    return _loaded[key]
+        new = np.flatnonzero(~np.isin(unique, self.keys, assume_unique=True))
+        found = [self._new([words.word(where[k]) for k in new[begin:begin + WORDS_AT_ONCE]]) for begin in range(0, len(new), WORDS_AT_ONCE)]
+        keys = np.concatenate([self.keys, unique[new]])
+        sizes = np.concatenate([self.sizes, *(x for _, x in found)])
+        flat, starts = np.concatenate([self.ids, *(x for x, _ in found)]), np.cumsum(sizes) - sizes
+        order = np.argsort(keys, kind="stable")
+        own = order[np.searchsorted(keys[order], unique)]
+        known = own if len(keys) > WORDS_KEPT else order
+        self.keys, self.sizes = keys[known], sizes[known]
+        self.ids = flat[_spread(starts[known], sizes[known])]
+        counts = sizes[own][inverse]
+        return flat[_spread(starts[own][inverse], counts)], np.diff(np.concatenate([[0], np.cumsum(counts)])[words.first])
+
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of runs given by their starts and sizes."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, sequence_length: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
-    """Token pieces of every document; with ``with_ids`` also the ids themselves.
+    """Token pieces of every document; with ``with_ids`` also the ids themselves, as ``id_type`` says.
 
     ``start`` counts the ids of the document before the piece.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
+    text = Path(tokenizer_file).read_text()
+    definition, kind = docs.sparkSession.sparkContext.broadcast(text), id_type(text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _word_ids(definition.value)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+        encoder = WordIds(definition.value)
         for batch in text_slices(batches):
             ids, counts = encoder.encode(batch.column("text"))
-            rows, begin = [], 0
-            for doc_id, count in zip(batch.column("doc_id").to_pylist(), counts.tolist()):
-                own = np.append(ids[begin:begin + count], np.uint32(end_id)).astype("<u4")
-                begin += count
-                for piece, start in enumerate(range(0, len(own), sequence_length)):
-                    part = own[start:start + sequence_length]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part), *([part.tolist()] if with_ids else [])))
-            yield pa.RecordBatch.from_arrays([pa.array(x, y) for x, y in zip(zip(*rows), types)], names)
-
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())][:5 + with_ids]
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + with_ids]
-    schema = PIECE_SCHEMA + (", ids array<int>" if with_ids else "")
+            ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
+            pieces = -(-counts // sequence_length)
+            row = np.repeat(np.arange(len(counts)), pieces)
+            piece = np.arange(len(row)) - (np.cumsum(pieces) - pieces)[row]
+            start = piece * sequence_length
+            length = np.minimum(counts[row] - start, sequence_length)
+            ends = np.cumsum(length)
+            sums = [zlib.crc32(ids[begin:end]) for begin, end in zip((ends - length).tolist(), ends.tolist())]
+            columns = [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(sums, pa.int64())]
+            if with_ids:
+                bounds = np.concatenate([[0], ends * kind.itemsize]).astype(np.int32)
+                columns.append(pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype(kind))]))
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = PIECE_SCHEMA + (", ids binary" if with_ids else "")
+    names = [x.split()[0] for x in schema.split(", ")]
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, schema)
 
 
+def id_type(definition: str) -> np.dtype:
+    """Type of packed token ids: two bytes each if the vocabulary allows."""
+    return np.dtype("<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else "<u4")
+
+
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """Bin of every length: longest first, each into the fullest bin that still takes it."""
     bins, rooms, free, used = np.empty(len(lengths), np.int64), [[] for _ in range(capacity + 1)], 0, 0
@@ -169,7 +178,7 @@ def _pack_parts(pieces: DataFrame, capacity: int, parts: int) -> DataFrame:
     return dealt.groupBy("part").applyInPandas(pack, PACKED_SCHEMA)
 
 
-def pack_pieces(pieces: DataFrame, sequence_length: int = 4096, part_rows: int = 50_000, max_exchanges: int = 8) -> DataFrame:
+def pack_pieces(pieces: DataFrame, sequence_length: int = 4096, part_rows: int = 50_000) -> DataFrame:
     """Give every piece a ``sequence_id`` and an ``offset`` in that sequence.
 
     ``part_rows`` pieces are packed at a time. Exchanges end once the bound for
@@ -180,10 +189,9 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = 4096, part_rows: int =
     sizes = pieces.groupBy("length").count().toPandas()  # a row per length at most
     least = fewest_bins(sizes["length"].to_numpy(np.int64), sequence_length, sizes["count"].to_numpy(np.int64))
     packed = _pack_parts(pieces, sequence_length, max(1, -(-int(sizes["count"].sum()) // part_rows))).withColumn("turn", F.lit(0)).checkpoint()
-    unfilled, certified_too = F.col("filled") < sequence_length, False
-    for turn in range(1, max_exchanges + 1):
-        if packed.where("offset = 0").count() <= least:
-            break
+    unfilled, certified_too, turn = F.col("filled") < sequence_length, False, 0
+    while packed.where("offset = 0").count() > least:
+        turn += 1
         loose = unfilled if certified_too else unfilled & (F.col("bins") > F.col("bound"))
         rows, before = packed.where(loose).agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
         again = _pack_parts(packed.where(loose), sequence_length, max(1, -(-rows // part_rows))).withColumn("turn", F.lit(turn)).checkpoint()
@@ -193,7 +201,7 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = 4096, part_rows: int =
             break
         else:
             certified_too = True
-    number = F.shiftleft(F.col("turn").cast("long"), 58) + F.shiftleft(F.col("part"), 24) + F.col("bin")
+    number = F.shiftleft(F.col("turn").cast("long"), 51) + F.shiftleft(F.col("part"), 24) + F.col("bin")
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", number.alias("sequence_id"), "offset")
 
 
@@ -213,7 +221,19 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_length: int =
     places = pack_pieces(numbered, sequence_length).select(F.col("doc_id").alias("number"), "sequence_id", "offset")
     part = F.struct("offset", "doc_id", "piece", "start", "length", "ids")
     filled = pieces.join(places, "number").groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
-    return filled.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.transform("parts", lambda x: x.dropFields("ids")).alias("pieces"))
+    own, kind = F.transform("parts", lambda x: x.dropFields("ids")).alias("pieces"), id_type(Path(tokenizer_file).read_text())
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = batch.column("ids")
+            sizes = pc.list_value_length(batch.column("lengths")).to_numpy()
+            ends = np.concatenate([[0], np.cumsum(batch.column("lengths").flatten().to_numpy())])[np.concatenate([[0], np.cumsum(sizes)])]
+            ids = np.frombuffer(b"".join(packed.flatten().to_pylist()), kind).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("sequence_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), batch.column("pieces")], ["sequence_id", "ids", "pieces"])
+
+    rows = filled.select("sequence_id", F.col("parts.ids").alias("ids"), F.col("parts.length").alias("lengths"), own)
+    schema = rows.select("sequence_id", F.array().cast("array<int>").alias("ids"), "pieces").schema
+    return rows.mapInArrow(unpack, schema)
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:

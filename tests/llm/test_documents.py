@@ -4,8 +4,10 @@ import hashlib
 import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,6 +28,10 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def ids_of(row) -> tuple:
+    return tuple(np.frombuffer(row["ids"], packing.id_type(Path(TOKENIZER).read_text())).tolist())
+
+
 def test_pieces_hold_the_tokenizers_ids(docs):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     wanted = Counter()
@@ -33,11 +39,21 @@ def test_pieces_hold_the_tokenizers_ids(docs):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
         wanted.update((doc_id, k, k * 64, tuple(ids[k * 64:(k + 1) * 64])) for k in range(-(-len(ids) // 64)))
     rows = packing.tokenized_pieces(docs, TOKENIZER, 64, with_ids=True).collect()
-    assert Counter((r["doc_id"], r["piece"], r["start"], tuple(r["ids"])) for r in rows) == wanted
+    assert Counter((r["doc_id"], r["piece"], r["start"], ids_of(r)) for r in rows) == wanted
+
+
+def test_words_with_special_tokens_keep_their_ids():
+    """Also words met before, and batches after which words are forgotten."""
+    definition = Path(TOKENIZER).read_text()
+    encoder, tokenizer = packing.WordIds(definition), Tokenizer.from_str(definition)
+    for texts in (["one two <|endoftext|> three", None, ""], ["two,four. <|startoftext|>x", "one"], ["a<|endoftext|>b<|endoftext|> two"], [], [""]):
+        ids, counts = encoder.encode(pa.array(texts, pa.string()))
+        wanted = [tokenizer.encode(x or "", add_special_tokens=False).ids for x in texts]
+        assert ids.tolist() == [k for x in wanted for k in x] and counts.tolist() == [len(x) for x in wanted]
 
 
 def test_packed_sequences_hold_all_tokens(docs):
-    wanted = Counter((r["doc_id"], r["piece"], r["start"], tuple(r["ids"])) for r in packing.tokenized_pieces(docs, TOKENIZER, 64, with_ids=True).collect())
+    wanted = Counter((r["doc_id"], r["piece"], r["start"], ids_of(r)) for r in packing.tokenized_pieces(docs, TOKENIZER, 64, with_ids=True).collect())
     sequences = packing.pack_documents(docs, TOKENIZER, 64)
     found, rows = Counter(), sequences.collect()
     for r in rows:
