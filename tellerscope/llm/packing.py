@@ -214,7 +214,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_length: int =
     spark = docs.sparkSession
     folder = f"{scratch_root(spark)}/packing/{uuid.uuid4().hex}"
     cut = tokenized_pieces(docs, tokenizer_file, sequence_length, end_id, with_ids=True).withColumn("number", F.monotonically_increasing_id())
-    cut.write.parquet(folder)
+    cut.write.option("compression", "zstd").parquet(folder)
     pieces = spark.read.schema(cut.schema).parquet(folder)
     # Ids of documents may be null or repeated, so pieces are packed under their numbers.
     numbered = pieces.select(F.col("number").alias("doc_id"), "piece", "start", "length", "ids_crc32")
