@@ -119,8 +119,11 @@ def fit_and_score(labelled: DataFrame, features=FEATURES) -> DataFrame:
     """Fit a standardised logistic regression on the 'train' rows and score every row.
 
     ``labelled`` has the feature columns, ``label`` (1.0, 0.0 or null) and
-    ``split``; ``risk_score`` is the fitted probability of label 1.
+    ``split``; ``risk_score`` is the fitted probability of label 1, or null if
+    there is no row to learn from.
     """
+    if labelled.where(F.col("split") == "train").isEmpty():
+        return labelled.withColumn("risk_score", F.lit(None).cast("double"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(features), outputCol="_raw"),

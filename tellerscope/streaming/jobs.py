@@ -22,6 +22,7 @@ from tellerscope.streaming.reports import (
     read_daily_volume,
     read_machine_cash,
     run_stacking_alerts,
+    read_shared_wallets,
     run_transaction_reports,
     shared_wallet_report,
 )
@@ -46,7 +47,7 @@ def shared_wallet_stream_job(spark: SparkSession, root: str) -> DataFrame:
     out, alerts = os.path.join(work, "shared"), os.path.join(work, "alerts")
     report = shared_wallet_report(out, alerts, lambda s: read_table(s, root, "accounts"))
     run_transaction_reports(stream_table(spark, root, "atm_transactions"), work, [report])
-    return spark.read.parquet(out).select("month", "wallet", "customers", "transactions", "cash")
+    return read_shared_wallets(spark, out)
 
 
 def machine_cash_stream_job(spark: SparkSession, root: str) -> DataFrame:

@@ -14,11 +14,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tellerscope.plans.reconciliation import machine_daily_cash
 from tellerscope.plans.screening import shared_wallets_by_month, stacking_bursts
 from tellerscope.functions import utc_day
-from tellerscope.streaming.store import KeyedStore, month_of, overwrite_partitions, read_if_exists
+from tellerscope.schemas import TRANSACTIONS
+from tellerscope.streaming.store import KeyedStore, month_of, overwrite_partitions, read_if_exists, read_or_empty
 
 SERIES = "decimal(30,8)"
 MACHINE_BUCKETS = 64
@@ -27,7 +29,7 @@ Report = Callable[[SparkSession, KeyedStore, DataFrame, int], None]
 
 
 def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], once: bool) -> None:
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: None if batch.isEmpty() else handle(batch, batch_id)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     query = writer.start()
     if once:
@@ -59,7 +61,7 @@ def run_transaction_reports(
 
 def curated_transactions(spark: SparkSession, store: KeyedStore) -> DataFrame:
     """The curated table without its partition column."""
-    return store.read(spark).drop("month")
+    return read_or_empty(spark, store.path, T.StructType([*TRANSACTIONS, T.StructField("month", T.DateType())])).drop("month")
 
 
 # ---------------------------------------------------------------- daily volume
@@ -86,7 +88,7 @@ def daily_volume_report(out: str, coin: str = "BTC", source_tz: str = "UTC") ->
 
 def read_daily_volume(spark: SparkSession, out: str) -> DataFrame:
     return (
-        spark.read.parquet(out)
+        read_or_empty(spark, out, f"day date, amount {SERIES}, transactions long, month date")
         .groupBy("day")
         .agg(F.sum("amount").cast(SERIES).alias("amount"), F.sum("transactions").cast("bigint").alias("transactions"))
     )
@@ -112,6 +114,11 @@ def shared_wallet_report(out: str, alerts: str, accounts_source: Callable[[Spark
     return report
 
 
+def read_shared_wallets(spark: SparkSession, out: str) -> DataFrame:
+    schema = "wallet string, customers long, transactions long, cash decimal(28,2), month date"
+    return read_or_empty(spark, out, schema).select("month", "wallet", "customers", "transactions", "cash")
+
+
 # ---------------------------------------------------------------- machine cash
 
 
@@ -127,7 +134,8 @@ def machine_cash_report(out: str, machines_source: Callable[[SparkSession], Data
 
 
 def read_machine_cash(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(
+    cash = ", ".join(f"{x} decimal(28,2)" for x in ("cash_in", "cash_out", "other_cash"))
+    return read_or_empty(spark, out, f"machine_id long, machine_number string, day date, transactions long, {cash}, month date").select(
         "machine_id", "day", "machine_number", "transactions", "cash_in", "cash_out", "other_cash"
     )
 
@@ -184,6 +192,10 @@ def run_stacking_alerts(
 
 
 def read_bursts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(
+    schema = (
+        "created_at_machine_id long, machine_number string, burst_start timestamp_ntz, burst_end timestamp_ntz, "
+        "accounts long, unenhanced long, public_ids array<string>, bucket int"
+    )
+    return read_or_empty(spark, out, schema).select(
         "created_at_machine_id", "machine_number", "burst_start", "burst_end", "accounts", "unenhanced", "public_ids"
     )

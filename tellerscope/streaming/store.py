@@ -48,6 +48,12 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
         return None
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, without rows when none were written there yet."""
+    found = read_if_exists(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 class KeyedStore:
     """A Parquet table holding one row per ``key``, partitioned by ``partition``.
 

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerscope.operators.ranking import first_of_each, with_rank
-from tellerscope.plans import persons, settlement, sheets
+from tellerscope.plans import outcomes, persons, settlement, sheets
 from tests.compare import assert_same
 
 CASES = [
     (settlement.deposit_discrepancies_job, settlement.DEPOSIT_DISCREPANCIES_SQL),
     (persons.currency_transaction_reports_job, persons.CURRENCY_TRANSACTION_REPORTS_SQL),
     (persons.returning_rejected_customers_job, persons.RETURNING_REJECTED_CUSTOMERS_SQL),
+    (outcomes.screening_outcomes_job, outcomes.SCREENING_OUTCOMES_SQL),
     (sheets.shared_wallet_sheet_job, sheets.SHARED_WALLET_SHEET_SQL),
     (sheets.case_transaction_sheet_job, sheets.CASE_TRANSACTION_SHEET_SQL),
 ]
