@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tellerscope.llm import language, leaks, licenses, near_copies, packing, repeats, toxicity
+from tellerscope.llm.texts import split_words, word_runs
 from tests.llm.texts import DOCUMENTS, SCHEMA, plain_words, random_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -150,7 +151,9 @@ def test_many_short_near_copies_in_one_partition(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {k: k - k % 2 for k in range(6_000)}
 
 
-def test_repeats_match_every_window(docs):
+@pytest.mark.parametrize("common_uses", [repeats.COMMON_USES, 4])
+def test_repeats_match_every_window(docs, monkeypatch, common_uses):
+    monkeypatch.setattr(repeats, "COMMON_USES", common_uses)
     rows, length = random_documents(), 6
     lowest = {}
     known = [(1 << 62 if doc_id is None else doc_id, re.findall(r"[^\x20\x09-\x0D]+", text or "")) for doc_id, text, *_ in rows]
@@ -167,6 +170,18 @@ def test_repeats_match_every_window(docs):
     assert Counter((r["doc_id"], r["repeats"]["n_words"], " ".join(re.findall(r"[^\x20\x09-\x0D]+", r["repeats"]["kept"]))) for r in found) == wanted
 
 
+def test_a_common_phrase_makes_no_repeats(spark):
+    """60,000 texts anchored on the same five words, with no window of 13 words in common."""
+    phrases = [f"{k} of the other five" for k in range(2_000)]
+    seeds, whole = word_runs(split_words(pa.array(phrases)), repeats.SEED_WORDS)
+    phrase = phrases[int(np.argmin(seeds[whole]))]
+    text = F.concat_ws(" ", *(F.concat(F.lit(f"{x}"), "id") for x in "abcdefgh"), F.lit(phrase), *(F.concat(F.lit(f"{x}"), "id") for x in "ijklmnop"))
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert repeats.cut_repeats(docs).where("size(repeats.spans) > 0").count() == 0
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    assert len(repeats.common_anchors(docs.withColumnRenamed("doc_id", "ref"), 13, size)) == 1
+
+
 def test_repeats_leave_other_text_as_it_was(spark):
     shared = "a b c d e f g"
     docs = spark.createDataFrame([(1, f"x\n{shared}\ny"), (2, f"p  q\n{shared} r\n\ns"), (3, shared)], "doc_id long, text string")
