@@ -13,6 +13,7 @@ empty table gives an empty result, and extra columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -150,33 +151,35 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.where(mask, data[np.minimum(place, max(0, len(data) - 1))], 32), mask, text
 
 
-def train_language_model(labelled: DataFrame, sample_rows: int = 4_000, max_languages: int = 100, seed: int = 11) -> ByteLanguageModel | None:
+def train_language_model(labelled: DataFrame, sample_rows: int = 4_000, rows_per_language: int = 40, seed: int = 11) -> ByteLanguageModel | None:
     """Fit a model on rows of (text, lang); None if there is no labelled text.
 
-    At most about ``sample_rows`` rows are taken, spread evenly over the
-    languages by a hash of the text, with up to ``TEXT_WINDOWS`` windows of each
-    from all over its text. Only the ``max_languages`` most frequent languages
-    are learned.
+    Every language that occurs is learned. About ``sample_rows`` rows are taken,
+    or ``rows_per_language`` for each language if that is more, spread evenly
+    over the languages by a hash of the text, with up to ``TEXT_WINDOWS``
+    windows of each from all over its text. The network and its training grow
+    with the number of languages. One row for each language name is collected.
     """
     labelled = labelled.where("lang is not null and trim(text) != ''").select("text", "lang")
-    found = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    found = labelled.groupBy("lang").count().collect()
     if not found:
         return None
+    sample_rows = max(sample_rows, rows_per_language * len(found))
     share = sample_rows / len(found)
-    wanted = F.lit(False)
-    for row in found:
-        wanted |= (F.col("lang") == row["lang"]) & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= int(min(1, share / row["count"]) * (1 << 30)))
+    limits = [(row["lang"], int(min(1, share / row["count"]) * (1 << 30))) for row in found]
+    wanted = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= F.col("most")
     whole = F.encode("text", "utf-8")
     stride = F.greatest(F.lit(WINDOW), F.floor(F.octet_length("text") / TEXT_WINDOWS).cast("int"))
     windows = F.transform(F.sequence(F.lit(0), F.lit(TEXT_WINDOWS - 1)), lambda k: F.substring(whole, k * stride + 1, F.lit(WINDOW)))
-    sample = labelled.where(wanted).select("lang", windows.alias("windows"), F.xxhash64("text").alias("key"))
+    known = labelled.sparkSession.createDataFrame(limits, "lang string, most long")
+    sample = labelled.join(F.broadcast(known), "lang").where(wanted).select("lang", windows.alias("windows"), F.xxhash64("text").alias("key"))
     rows = sample.orderBy("key", "lang").limit(2 * sample_rows).select("lang", F.explode("windows").alias("text")).where("octet_length(text) > 0").collect()
     languages = sorted({row["lang"] for row in rows})
     texts = [bytes(row["text"]) for row in rows]
     codes, mask, text = _windows(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
     labels = np.array([languages.index(row["lang"]) for row in rows])[text]
-    model = ByteLanguageModel(languages, seed=seed)
-    model.fit(codes, mask, labels)
+    model = ByteLanguageModel(languages, hidden=max(10, math.isqrt(4 * len(languages))), seed=seed)
+    model.fit(codes, mask, labels, steps=max(250, 3 * len(languages)))
     return model
 
 

@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROW_BLOCK, QUERY_BLOCK = 8_192, 1_024
+PART_ROWS = 4 * ROW_BLOCK
 
 
 def _packed(table: pa.Table) -> list[pa.Array]:
@@ -75,6 +76,7 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 20) -> Data
     rows, queries = (x.where(good).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("terms").cast("array<long>").alias("terms")) for x in (rows, queries))
     queries = queries.groupBy("vec_id").agg(F.min("terms").alias("terms"))
     blocks = -(-queries.count() // QUERY_BLOCK) or 1
+    parts = -(-rows.count() // PART_ROWS) or 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -105,9 +107,13 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 20) -> Data
                         [pa.array(query, pa.int64()), *(pa.array(np.concatenate([x[n] for x in found]).astype(np.int64)) for n in (1, 2))], ["query_id", "vec_id", "score"]
                     )
 
-    vectors = rows.mapInArrow(pack, "ids binary, vectors binary")
+    def numbers(end: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(end - 1).cast("long")))
+
+    # Every block of rows meets every block of queries; the rows' parts spread that over as many tasks as the rows need.
+    vectors = rows.mapInArrow(pack, "ids binary, vectors binary").withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
     asked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).groupBy("block").applyInArrow(gather, "block long, asked_ids binary, asked binary")
-    pairs = vectors.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).join(asked, "block")
+    pairs = vectors.withColumn("block", numbers(blocks)).join(asked.withColumn("part", numbers(parts)), ["block", "part"])
     best = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

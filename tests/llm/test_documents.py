@@ -231,6 +231,21 @@ def test_languages_of_held_out_texts(spark):
     assert language.train_language_model(labelled.where("false")) is None
 
 
+def test_every_labelled_language_is_learned(spark):
+    """105 languages made up for the test, each with four syllables of its own."""
+    rng = np.random.default_rng(8)
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    rows = []
+    for lang in range(105):
+        syllables = ["".join(rng.choice(letters, 3)) for _ in range(4)]
+        rows += [(12 * lang + k, " ".join("".join(rng.choice(syllables, 2)) for _ in range(20)), f"l{lang}") for k in range(12)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_language_model(labelled.where("doc_id % 12 < 9"))
+    tested = language.predict_languages(labelled.where("doc_id % 12 >= 9"), model).collect()
+    assert len(model.languages) == 105 and len({r["lang_pred"] for r in tested}) >= 103
+    assert sum(r["lang_pred"] == rows[r["doc_id"]][2] for r in tested) >= 0.95 * len(tested)
+
+
 def test_network_gradients():
     """Backpropagation agrees with finite differences."""
     rng = np.random.default_rng(1)

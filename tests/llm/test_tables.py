@@ -44,7 +44,8 @@ def test_long_chain(spark):
 
 
 @pytest.mark.parametrize("size", [1, 100_000_000])
-def test_top_k_matches_all_scores(spark, size):
+def test_top_k_matches_all_scores(spark, monkeypatch, size):
+    monkeypatch.setattr(nearest, "PART_ROWS", 60)
     rng = np.random.default_rng(6)
     vectors = rng.integers(-3, 4, (300, 6)) * size
     vectors[50:120] = vectors[50]
