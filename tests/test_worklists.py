@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerscope.operators.ranking import first_of_each, with_rank
-from tellerscope.plans import outcomes, persons, settlement, sheets
+from tellerscope.plans import follow_ups, outcomes, persons, settlement, sheets, state_returns
 from tests.compare import assert_same
 
 CASES = [
@@ -17,6 +17,8 @@ CASES = [
     (outcomes.screening_outcomes_job, outcomes.SCREENING_OUTCOMES_SQL),
     (sheets.shared_wallet_sheet_job, sheets.SHARED_WALLET_SHEET_SQL),
     (sheets.case_transaction_sheet_job, sheets.CASE_TRANSACTION_SHEET_SQL),
+    (state_returns.state_volume_report_job, state_returns.STATE_VOLUME_REPORT_SQL),
+    (follow_ups.continuing_activity_reviews_job, follow_ups.CONTINUING_ACTIVITY_REVIEWS_SQL),
 ]
 
 
@@ -89,3 +91,15 @@ def test_rejected_customers_do_not_match_themselves(spark):
     assert returned([(" p2\t", "Yes", "01/02/2021")]) == {(1, ("ssn",), day(2)), (4, ("ssn",), day(2)), (3, ("wallet",), day(2))}
     assert returned([("P2", "Yes", "01/02/2021"), ("P1", "Yes", "01/05/2021")], excluded_wallets=["w"]) == {(1, ("ssn",), day(2)), (4, ("ssn",), day(2)), (2, ("ssn",), day(5))}
     assert returned([("P2", "No", "01/02/2021"), ("P2", "Yes", "1/2/21"), ("P2", "Yes", "01/30/2021")]) == set()
+
+
+def test_customers_of_two_states_count_once_in_the_total(spark):
+    """Transactions made up for the test: a blank site state, an unknown machine and a re-sent row."""
+    tx = [(1, 1, 1, 7, 0, 1, 10), (1, 1, 1, 7, 0, 1, 10), (2, 1, 2, 7, 1, 1, 5), (3, 2, 2, 7, None, 1, 9), (4, 3, None, 99, 2, 1, None), (5, 3, 1, 7, 0, 0, 50)]
+    rows = [(k, account, site, machine, dt.datetime(2021, 3, 31, 23), kind, status, cash and Decimal(cash)) for k, account, site, machine, kind, status, cash in tx]
+    transactions = spark.createDataFrame(rows, "tx_id long, account_id long, site_id long, machine_id long, server_time timestamp_ntz, tx_type int, status int, cash decimal(18,2)")
+    sites = spark.createDataFrame([(1, " il\t"), (2, " ")], "site_id long, state string")
+    found = state_returns.state_volume_report(transactions, sites, spark.createDataFrame([(7, "in")], "machine_id long, state string"))
+    assert {tuple(r)[1:] for r in found.collect()} == {
+        ("IL", False, 1, 1, Decimal(10), Decimal(0)), ("IN", False, 2, 2, Decimal(0), Decimal(5)), (None, False, 1, 1, Decimal(0), Decimal(0)), (None, True, 4, 3, Decimal(10), Decimal(5)),
+    }
