@@ -314,6 +314,84 @@ def test_licences_beside_copyright_lines_and_each_other(spark):
     assert {k: [r["license"] for r in found if r["doc_id"] == k] for k, *_ in rows} == {k: names for k, _, names in rows}
 
 
+GNU_HEADER = """
+    # This {program} is free software; you can redistribute it and/or
+    # modify it under the terms of the {name}
+    # as published by the Free Software Foundation; either version {version}
+    # of the License, or (at your option) any later version.
+    #
+    # This {program} is distributed in the hope that it will be useful,
+    # but WITHOUT ANY WARRANTY; without even the implied warranty of
+    # MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    # {name} for more details."""
+BSD_NOTICE = """Copyright (c) 2019, J. Doe
+    All rights reserved.
+
+    Redistribution and use in source and binary forms, with or without
+    modification, are permitted provided that the following conditions are met:
+
+     * Redistributions of source code must retain the above copyright notice, this
+       list of conditions and the following disclaimer.
+     * Redistributions in binary form must reproduce the above copyright notice,
+       this list of conditions and the following disclaimer in the documentation
+       and/or other materials provided with the distribution."""
+# The standard notices as source files print them, with holders made up for the test.
+NOTICES = {
+    "MIT": """MIT License
+
+        Copyright (c) 2020 Jane Doe
+
+        Permission is hereby granted, free of charge, to any person obtaining a copy
+        of this software and associated documentation files (the "Software"), to deal
+        in the Software without restriction, including without limitation the rights
+        to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+        copies of the Software, and to permit persons to whom the Software is
+        furnished to do so, subject to the following conditions:
+
+        The above copyright notice and this permission notice shall be included in all
+        copies or substantial portions of the Software.""",
+    "ISC": """Copyright 2018 Jane Doe <jane@example.com>
+
+        Permission to use, copy, modify, and/or distribute this software for any
+        purpose with or without fee is hereby granted, provided that the above
+        copyright notice and this permission notice appear in all copies.""",
+    "BSD-2-Clause": BSD_NOTICE,
+    "BSD-3-Clause": BSD_NOTICE + """
+     * Neither the name of Doe Works nor the names of its contributors may be used
+       to endorse or promote products derived from this software without specific
+       prior written permission.""",
+    "Apache-2.0": """// Licensed under the Apache License, Version 2.0 (the "License");
+        // you may not use this file except in compliance with the License.
+        // You may obtain a copy of the License at
+        //
+        //     http://www.apache.org/licenses/LICENSE-2.0
+        //
+        // Unless required by applicable law or agreed to in writing, software
+        // distributed under the License is distributed on an "AS IS" BASIS.""",
+    "GPL-2.0": GNU_HEADER.format(program="program", name="GNU General Public License", version=2),
+    "GPL-3.0": GNU_HEADER.format(program="program", name="GNU General Public License", version=3),
+    "LGPL-2.1": GNU_HEADER.format(program="library", name="GNU Lesser General Public License", version=2.1),
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+         * License, v. 2.0. If a copy of the MPL was not distributed with this
+         * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+}
+
+
+def test_full_notices_give_their_own_licence(spark):
+    """Alone, within other text, and by identifier."""
+    names = list(NOTICES)
+    rows = [(k, NOTICES[name]) for k, name in enumerate(names)]
+    rows += [(100 + k, f"Some words first. And a few more.\n\n{NOTICES[name]}\n\nThe story begins here, on a rainy day.") for k, name in enumerate(names)]
+    rows += [(200 + k, f"// SPDX-License-Identifier: {name}\nint main() {{}}") for k, name in enumerate(names)]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(k, names[k % 100]) for k, _ in rows]
+
+
+def test_licences_without_a_version_or_known_wording_are_not_guessed(spark):
+    texts = ["Licensed under the Apache License.", "This is BSD licensed.", "SPDX-License-Identifier: Zlib", "Released under the GNU General Public License.", "GPL " * 50_000]
+    assert licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count() == 0
+
+
 def test_empty_tables(spark, empty):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert packing.pack_documents(empty, TOKENIZER).count() == 0
