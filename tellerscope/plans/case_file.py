@@ -218,9 +218,11 @@ def transaction_locations_of(
     return resolve_location(pairs, transactions, sites, machine_sites).select(*LOCATION_COLUMNS).distinct()
 
 
-def case_file_tables(t: Tables) -> dict[str, DataFrame]:
+def case_file_tables(t: Tables, case_requests: DataFrame | None = None) -> dict[str, DataFrame]:
     """All five case-file tables, plus the resolved requests, for every requested case.
 
+    The requests are those of the analysts' table unless others are given.
+
     The transaction table is scanned twice in all: once for the requested
     accounts' rows and once for the distinct (machine, site) usage. Both, the
     resolved requests and the cases' typed rows (which three of the tables
@@ -228,7 +230,7 @@ def case_file_tables(t: Tables) -> dict[str, DataFrame]:
     machine usage hold only the requested accounts' rows, so they stay small
     however large the transaction table grows.
     """
-    requests = load_case_requests(t.case_requests, t.accounts).checkpoint()
+    requests = load_case_requests(t.case_requests if case_requests is None else case_requests, t.accounts).checkpoint()
     wanted = requests.where(F.col("found")).select("account_id").distinct()
     case_tx = t.transactions.join(wanted, "account_id", "left_semi").checkpoint()
     machine_sites = machine_site_usage(t.transactions).checkpoint()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerscope.operators.ranking import first_of_each, with_rank
-from tellerscope.plans import cash_position, follow_ups, outcomes, persons, settlement, sheets, state_returns
+from tellerscope.plans import cash_position, follow_ups, outcomes, persons, screened_cases, settlement, sheets, state_returns
 from tests.compare import assert_same
 
 CASES = [
@@ -20,6 +20,7 @@ CASES = [
     (state_returns.state_volume_report_job, state_returns.STATE_VOLUME_REPORT_SQL),
     (follow_ups.continuing_activity_reviews_job, follow_ups.CONTINUING_ACTIVITY_REVIEWS_SQL),
     (cash_position.daily_cash_position_job, cash_position.DAILY_CASH_POSITION_SQL),
+    (screened_cases.screens_to_case_files_job, screened_cases.SCREENS_TO_CASE_FILES_SQL),
 ]
 
 
