@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerscope.operators.ranking import first_of_each, with_rank
-from tellerscope.plans import cash_position, follow_ups, outcomes, persons, screened_cases, settlement, sheets, state_returns
+from tellerscope.plans import cash_position, follow_ups, outcomes, persons, same_person, screened_cases, settlement, sheets, state_returns
 from tests.compare import assert_same
 
 CASES = [
@@ -105,3 +105,18 @@ def test_customers_of_two_states_count_once_in_the_total(spark):
     assert {tuple(r)[1:] for r in found.collect()} == {
         ("IL", False, 1, 1, Decimal(10), Decimal(0)), ("IN", False, 2, 2, Decimal(0), Decimal(5)), (None, False, 1, 1, Decimal(0), Decimal(0)), (None, True, 4, 3, Decimal(10), Decimal(5)),
     }
+
+
+def test_records_of_one_person_are_brought_together(spark):
+    """Customers made up for the test: two with their changed sign-ups, twins, and records with little in them."""
+    born = dt.date(1980, 5, 5)
+    rows = [
+        (1, "Maria", "Lopez", born, "1 Elm St"), (2, " m.", "LPOEZ", born, "1 elm  st"), (3, "MARIA", "Lopez", born + dt.timedelta(1), "1 Elm St"), (4, "Maria", "Lopez", born, None),
+        (5, "John", "Reed", born, "2 Oak St"), (6, "Jane", "Reed", born, "2 Oak St"), (7, "J", "Reed", born, "2 Oak St"),
+        (8, "Ann", "Poe", born, "3 Fir St"), (9, "Ann", "Poe", born, "4 Fir St"), (10, "Ann", "Poe", born, ""), (11, "Ann", "Poe", born + dt.timedelta(2), "3 Fir St"),
+        (12, None, "Lopez", None, None), (13, None, "Lopez", None, None), (14, None, None, born, "1 Elm St"), (15, "", "", born, "1 Elm St"), (16, "", "", born, "1 Elm St"),
+    ]
+    records = spark.createDataFrame(rows, "record_id long, first_name string, last_name string, birth_date date, street string")
+    found = {r["record_id"]: r["person"] for r in same_person.same_persons(records).collect()}
+    assert found == {k: 1 if k <= 4 else k for k in range(1, 17)}
+    assert same_person.same_persons(records.limit(0)).count() == 0
