@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tellerscope.functions import count_distinct_with_null, exclude_values, total_of
 from tellerscope.operators import once_per_tx
 from tellerscope.operators.components import connected_components
+from tellerscope.session import ensure_checkpoint_dir
 from tellerscope.sources import Tables
 
 MONEY = "decimal(28,2)"
@@ -243,7 +244,8 @@ def wallet_linked_account_groups(transactions: DataFrame, excluded_wallets: Sequ
     linking = pairs.groupBy("wallet").agg(F.min("account_id").alias("hub"), F.count("*").alias("_n")).where(
         F.col("_n") >= 2
     )
-    linked = pairs.join(linking.select("wallet", "hub"), "wallet")
+    ensure_checkpoint_dir(transactions.sparkSession)
+    linked = pairs.join(linking.select("wallet", "hub"), "wallet").checkpoint()  # read again once the groups are known
     edges = linked.where(F.col("account_id") != F.col("hub")).select(
         F.col("hub").alias("src"), F.col("account_id").alias("dst")
     )

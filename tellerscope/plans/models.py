@@ -238,17 +238,14 @@ def machine_volume_forecast(
     last_collection = (
         cash_collections.where(F.col("time") < cutoff).groupBy("machine_id").agg(F.max("time").alias("last_collection"))
     )
-    buys = once_per_tx(
-        transactions.where((F.col("tx_type") == 0) & (F.col("status") == 1) & (F.col("server_time") < cutoff)).select(
-            "tx_id", "machine_id", "server_time", "cash"
-        )
-    )
-    since = (
-        buys.join(last_collection, "machine_id", "left")
+    # Few buys are later than the last collection; only those are de-duplicated.
+    waiting = (
+        transactions.where((F.col("tx_type") == 0) & (F.col("status") == 1) & (F.col("server_time") < cutoff))
+        .join(last_collection, "machine_id", "left")
         .where(F.col("last_collection").isNull() | (F.col("server_time") > F.col("last_collection")))
-        .groupBy("machine_id")
-        .agg(F.sum("cash").cast("double").alias("_since"))
+        .select("tx_id", "machine_id", "cash")
     )
+    since = once_per_tx(waiting).groupBy("machine_id").agg(F.sum("cash").cast("double").alias("_since"))
     running = Window.partitionBy("machine_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         forecast.join(last_collection, "machine_id", "left")

@@ -233,12 +233,10 @@ def machine_cash_reconciliation(cash_collections: DataFrame, transactions: DataF
     busiest machine's buys spread over many join keys instead of one.
     """
     collections = _with_previous(cash_collections)
-    buys = once_per_tx(
-        transactions.where((F.col("tx_type") == 0) & (F.col("status") == 1)).select(
-            "tx_id", "machine_id", "server_time", "cash"
-        )
-    ).withColumn("day", F.to_date("server_time"))
-    first_buy = buys.groupBy("machine_id").agg(F.min("day").alias("_first_day"))
+    completed = transactions.where((F.col("tx_type") == 0) & (F.col("status") == 1))
+    buys = once_per_tx(completed.select("tx_id", "machine_id", "server_time", "cash")).withColumn("day", F.to_date("server_time"))
+    # Re-sent copies do not change the first day, so it needs no de-duplicated rows.
+    first_buy = completed.groupBy("machine_id").agg(F.to_date(F.min("server_time")).alias("_first_day"))
     spans = (
         collections.select("collection_id", "machine_id", "time", "previous_time")
         .join(first_buy, "machine_id")
