@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tellerscope.plans.reconciliation import PARTNER_GROUP, clean_bank_deposits, match_deposits, recent_group_collections
 from tellerscope.plans.review import clean_review_sheet, rejection_kpis_by_sheet
 from tellerscope.plans.volume import competitor_daily_volume, internal_daily_volume, parse_competitor_exports, refresh_competitor_feeds, volume_comparison
+from tellerscope.schemas import REVIEW_LOG
 from tellerscope.sources import Tables, publish
 from tellerscope.sources.sheets import REVIEW_SHEET_HEADERS, scan_exports, scan_headed_sheet, scan_positional_sheet
 
@@ -50,7 +51,7 @@ def reports_from_files(t: Tables, folder: str, out: str, as_of: dt.date, group_i
     spark = t.spark
     exports = scan_exports(spark, [os.path.join(folder, "exports")])
     deposits = scan_positional_sheet(spark, os.path.join(folder, "deposits"))
-    reviews = scan_headed_sheet(spark, os.path.join(folder, "reviews"), REVIEW_SHEET_HEADERS)
+    reviews = scan_headed_sheet(spark, os.path.join(folder, "reviews"), REVIEW_SHEET_HEADERS, expected=REVIEW_LOG.names)
     internal = internal_daily_volume(t.transactions, as_of)
     refresh_competitor_feeds(volume_comparison(internal, competitor_daily_volume(exports)), os.path.join(out, "volume"))
     collections = recent_group_collections(t.cash_collections, t.machines, t.machine_groups, group_id)

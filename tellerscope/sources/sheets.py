@@ -73,14 +73,17 @@ def _blank_as_empty(df: DataFrame) -> DataFrame:
 
 
 def scan_headed_sheet(
-    spark: SparkSession, path: str, rename: Mapping[str, str] | None = None, sheet: str | None = None
+    spark: SparkSession, path: str, rename: Mapping[str, str] | None = None, sheet: str | None = None, expected: Sequence[str] | None = None
 ) -> DataFrame:
     """Read a sheet export as text, columns named by its first line.
 
     ``rename`` maps header names to column names; ``sheet`` adds the month tab
     the export came from, which a drop folder gives by itself. All tabs of a
-    folder must have the same header.
+    folder must have the same header. A folder without files has no rows and the
+    columns named in ``expected``.
     """
+    if expected is not None and not spark.read.schema("line string").text(path).inputFiles():
+        return spark.createDataFrame([], _as_text(expected))
     names = _text_reader(spark).csv(path).columns
     df = _blank_as_empty(_text_reader(spark).schema(_as_text(names)).option("enforceSchema", False).csv(path))
     if rename:
