@@ -51,27 +51,28 @@ def part_keys(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.n
     """Keys of all parts of every (non-empty) set: ``(set, key)``. Similar sets share a key.
 
     A set is dealt once for partners up to its own size class and once for those
-    in the next. There may be as many empty parts as spare ones; a set with more
-    hands on its empty parts as well.
+    in the next, into a number of spare parts more than it needs. It leaves out as
+    many, those of the fewest shingles: a part of one or two is often just a piece
+    of a common line. Similar sets agree in one part more than that, and the
+    largest of these is left out by neither.
     """
     bounds, starts = size_classes(percent), np.cumsum(sizes) - sizes
     own, spread = np.searchsorted(bounds, sizes, side="right") - 1, mix(values + np.uint64(7)) >> np.uint64(32)
     weights, found = mix(values * GRAM_FACTOR), []
     for family in (own, own + 1):
         differences = 2 * (bounds[family + 1] - 1) * (100 - percent) // (100 + percent)
-        spare = 1 + differences // 12
+        spare = 1 + differences // 3
         parts = differences + 1 + spare
         first = np.cumsum(parts) - parts
         at = np.repeat(first, sizes) + (spread * np.repeat(parts, sizes).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         sums = np.zeros(parts.sum(), np.uint64)
         np.add.at(sums, at, weights)
         row = np.repeat(np.arange(len(sizes)), parts)
-        filled = np.zeros(len(sums), bool)
-        filled[at] = True
-        empty = np.bincount(row[~filled], minlength=len(sizes))
-        use = filled | (empty > spare)[row]
-        place = (np.arange(len(sums)) - first[row] + (family[row] << 40)).astype(np.uint64)
-        found.append((row[use], mix(sums + mix(place))[use]))
+        place = np.arange(len(sums)) - first[row]
+        keys = mix(sums + mix((place + (family[row] << 40)).astype(np.uint64)))
+        order = np.lexsort((keys, np.bincount(at, minlength=len(sums)), row))
+        use = order[place >= spare[row]]
+        found.append((row[use], keys[use]))
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 

@@ -74,3 +74,13 @@ def test_similar_sets_share_a_part():
                 continue
             row, keys = overlap_join.part_keys(np.concatenate([one, other]), np.array([len(one), len(other)]), 85)
             assert np.intersect1d(keys[row == 0], keys[row == 1]).size
+
+
+def test_a_common_line_brings_few_sets_together():
+    """Sets that share a tenth of their shingles, as texts with the same footer do."""
+    rng = np.random.default_rng(2)
+    line = rng.choice(1 << 52, 28, replace=False)
+    sets = [np.sort(np.append(line, rng.choice(1 << 52, 252, replace=False))).astype(np.uint64) for _ in range(500)]
+    row, keys = overlap_join.part_keys(np.concatenate(sets), np.full(500, 280), 85)
+    _, found, times = np.unique(keys, return_inverse=True, return_counts=True)
+    assert len(np.unique(row[times[found] > 1])) < 150
