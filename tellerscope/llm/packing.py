@@ -34,13 +34,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tellerscope.llm.texts import split_words, text_slices
+from tellerscope.llm.texts import NOT_LETTERS, Words, split_words, text_slices
 from tellerscope.session import ensure_checkpoint_dir, scratch_root
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_SCHEMA = PIECE_SCHEMA + ", part long, bin long, offset long, filled long, bins long, bound long"
 WORDS_KEPT = 1_000_000
 WORDS_AT_ONCE = 10_000
+WORDS_JOINED = 20
 
 
 class WordIds:
@@ -55,21 +56,48 @@ class WordIds:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.keys, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # ids that end a word
+        self.last[[k for word, k in vocabulary.items() if suffix and word.endswith(suffix)]] = True
 
-    def _new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in one array, and the number of ids of every word."""
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and the number of ids of every text."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
+    def _new(self, words: Words, where: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words at ``where`` in an order of its own, their ids in one array, and the number of ids of every word.
+
+        Words of letters are encoded several at a time, which takes half as long, and
+        told apart by the ids that end a word. Letters always give ids, so each word
+        has one such id if there are as many as words; else they are encoded singly.
+        """
+        begin, size = words.starts[where], words.ends[where] - words.starts[where]
+        other = np.logical_or.reduceat(NOT_LETTERS[words.data[_spread(begin, size)]], np.cumsum(size) - size) | (not self.last.any())
+        joined, begin, size = where[~other], begin[~other], size[~other] + 1
+        bounds, ends = np.append(np.arange(0, len(joined), WORDS_JOINED), len(joined)), np.cumsum(size)
+        data = words.data[np.minimum(_spread(begin, size), len(words.data) - 1)]
+        data[ends - 1] = ord(" ")
+        cuts = np.append(0, ends)[bounds].tolist()
+        texts = [data[a:b].tobytes().decode() for a, b in zip(cuts[:-1], cuts[1:])]
+        ids, sizes = self._ids([x if x.replace(" ", "").isalpha() else "" for x in texts])
+        counts, text = np.diff(bounds), np.repeat(np.arange(len(texts)), sizes)
+        apart = np.bincount(text[self.last[ids]], minlength=len(texts)) == counts
+        ids, told = ids[apart[text]], np.repeat(apart, counts)
+        single = np.concatenate([where[other], joined[~told]])
+        more, more_sizes = self._ids([words.word(k) for k in single])
+        sizes = np.diff(np.flatnonzero(self.last[ids]), prepend=-1)
+        return np.concatenate([joined[told], single]), np.concatenate([ids, more]), np.concatenate([sizes, more_sizes])
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of every text."""
         words = split_words(column, stops=b".,")
         unique, where, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        new = np.flatnonzero(~np.isin(unique, self.keys, assume_unique=True))
-        found = [self._new([words.word(where[k]) for k in new[begin:begin + WORDS_AT_ONCE]]) for begin in range(0, len(new), WORDS_AT_ONCE)]
-        keys = np.concatenate([self.keys, unique[new]])
-        sizes = np.concatenate([self.sizes, *(x for _, x in found)])
-        flat, starts = np.concatenate([self.ids, *(x for x, _ in found)]), np.cumsum(sizes) - sizes
+        new = where[~np.isin(unique, self.keys, assume_unique=True)]
+        found = [self._new(words, new[begin:begin + WORDS_AT_ONCE]) for begin in range(0, len(new), WORDS_AT_ONCE)]
+        keys = np.concatenate([self.keys, *(words.hashes[x] for x, _, _ in found)])
+        sizes = np.concatenate([self.sizes, *(x for _, _, x in found)])
+        flat, starts = np.concatenate([self.ids, *(x for _, x, _ in found)]), np.cumsum(sizes) - sizes
         order = np.argsort(keys, kind="stable")
         own = order[np.searchsorted(keys[order], unique)]
         known = own if len(keys) > WORDS_KEPT else order

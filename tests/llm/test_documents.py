@@ -53,6 +53,19 @@ def test_words_with_special_tokens_keep_their_ids():
         assert ids.tolist() == [k for x in wanted for k in x] and counts.tolist() == [len(x) for x in wanted]
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    """Letters that become several words of the tokenizer, or none known, keep their ids."""
+    definition, calls = Path(TOKENIZER).read_text(), []
+    encoder, tokenizer = packing.WordIds(definition), Tokenizer.from_str(definition)
+    own = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: calls.append(len(texts)) or own(texts))
+    texts = [" ".join("abcdefghij"[k // 100 % 10] + "klmnopqrst"[k // 10 % 10] + "uvwxyzabcd"[k % 10] for k in range(1000)), "\u0130stanbul \ufb1d e\u0301t\u00e9 na\u00efve, \u4e2d\u6587 x\u00a0y \u00a0 \u2026 don't 42 \u0301"]
+    ids, counts = encoder.encode(pa.array(texts))
+    wanted = [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+    assert ids.tolist() == [k for x in wanted for k in x] and counts.tolist() == [len(x) for x in wanted]
+    assert sum(calls) < 300
+
+
 def test_packed_sequences_hold_all_tokens(docs):
     wanted = Counter((r["doc_id"], r["piece"], r["start"], ids_of(r)) for r in packing.tokenized_pieces(docs, TOKENIZER, 64, with_ids=True).collect())
     sequences = packing.pack_documents(docs, TOKENIZER, 64)
